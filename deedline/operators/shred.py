@@ -387,11 +387,11 @@ def has_class(cls_col, token: str):
 
 def nearest(ancestors_col, pred):
     """The nearest ancestor satisfying ``pred`` (a function of the ancestor struct)."""
-    return F.element_at(F.filter(ancestors_col, pred), -1)
+    return F.try_element_at(F.filter(ancestors_col, pred), F.lit(-1))
 
 
 def outermost(ancestors_col, pred):
-    return F.element_at(F.filter(ancestors_col, pred), 1)
+    return F.try_element_at(F.filter(ancestors_col, pred), F.lit(1))
 
 
 def inside(ancestors_col, pred):
