@@ -51,13 +51,13 @@ def resume_from(df: DataFrame, order: list[str], offset: int) -> DataFrame:
 def balanced_batches(df: DataFrame, n: int, order: list[str], name: str = "batch") -> DataFrame:
     """Cut rows in ``order`` into ``n`` contiguous batches whose sizes differ by at most
     one, the larger ones first, numbered from 1 (M9)."""
-    joined = with_position(df, order, "_p", total_name="_total")
-    q = F.floor(F.col("_total") / F.lit(n))
-    r = F.col("_total") - q * F.lit(n)
+    joined = with_position(df, order, "_p", total_name="_count")
+    q = F.floor(F.col("_count") / F.lit(n))
+    r = F.col("_count") - q * F.lit(n)
     p = F.col("_p") - 1
     big = r * (q + 1)
     batch = F.when(p < big, F.floor(p / (q + 1)) + 1).otherwise(r + F.floor((p - big) / q) + 1)
-    return joined.withColumn(name, batch.cast("int")).drop("_p", "_total")
+    return joined.withColumn(name, batch.cast("int")).drop("_p", "_count")
 
 
 def pending_work(items: DataFrame, finished: DataFrame, item_key: str, finished_key: str | None = None) -> DataFrame:
