@@ -206,3 +206,12 @@ def resolve_links(spark: SparkSession, root: str) -> DataFrame:
         (F.col("status") == 200) & F.col("body").isNotNull()
     ))
     return O.result_links(pages)
+
+
+# -- permits -----------------------------------------------------------------------------
+
+def permit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest capture of each permit page as one flat permit record."""
+    from deedline.operators.permits import permit_records
+
+    return permit_records(_captures(spark, root))
