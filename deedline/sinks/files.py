@@ -41,11 +41,21 @@ def first_wins(df: DataFrame, key: str | list[str], order: list[str]) -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def last_wins(current: DataFrame, updates: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-    """Replace the whole record per key with the newest one, or insert it (A4)."""
+def last_wins(
+    current: DataFrame, updates: DataFrame, key: str | list[str], order: list[str], keep: str = "last"
+) -> DataFrame:
+    """Replace the whole record per key with the newest one, or insert it (A4).
+
+    With ``keep="first"`` the record with the smallest ``order`` wins instead, so a late
+    arrival of an earlier capture still replaces a later one.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     both = current.unionByName(updates, allowMissingColumns=True)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    if keep == "first":
+        sort = [F.col(c).asc_nulls_last() for c in order]
+    else:
+        sort = [F.col(c).desc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*sort)
     return both.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
@@ -89,6 +99,7 @@ def upsert_records(
     key: str | list[str],
     order: list[str],
     version: int | None = None,
+    keep: str = "last",
 ) -> DataFrame:
     """Store the result of :func:`last_wins` as the next snapshot of ``base`` (K3).
 
@@ -101,7 +112,7 @@ def upsert_records(
     target = n + 1 if version is None else version
     if version is not None and version <= n:
         return spark.read.parquet(f"{base}/v={n}")
-    merged = last_wins(updates.limit(0) if current is None else current, updates, key, order)
+    merged = last_wins(updates.limit(0) if current is None else current, updates, key, order, keep)
     merged.write.mode("overwrite").parquet(f"{base}/v={target}")
     spark.createDataFrame([(str(target),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{base}/{POINTER}"
