@@ -31,9 +31,26 @@ def usable(captures: DataFrame, *kinds: str) -> DataFrame:
     return df.filter(usable_flag())
 
 
+def parse_parallelism(df: DataFrame) -> int:
+    """Partitions for the body shuffle that feeds HTML parsing.
+
+    Parsing is CPU-bound Python, so its input must not be packed into a few large
+    partitions by adaptive coalescing (which sizes by bytes); an explicit count keeps
+    every core busy. It is the larger of the shuffle partitions and the cluster's
+    default parallelism.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def distinct_captures(captures: DataFrame) -> DataFrame:
-    """Exact copies of a delivery share their ``capture_id``; keep one row of each."""
-    return captures.dropDuplicates(["capture_id"])
+    """Exact copies of a delivery share their ``capture_id``; keep one row of each.
+
+    The rows are hash-partitioned on ``capture_id`` into :func:`parse_parallelism`
+    partitions; the de-duplication then needs no further shuffle.
+    """
+    return captures.repartition(parse_parallelism(captures), "capture_id").dropDuplicates(["capture_id"])
 
 
 def latest_ids(captures: DataFrame, by: list[str] | tuple[str, ...] = ("kind", "key")) -> DataFrame:
@@ -46,7 +63,8 @@ def latest_ids(captures: DataFrame, by: list[str] | tuple[str, ...] = ("kind", "
 def latest_per_key(captures: DataFrame, by: list[str] | tuple[str, ...] = ("kind", "key")) -> DataFrame:
     """One row (with its body) per group: the latest capture, copies removed."""
     winners = latest_ids(captures, by)
-    return distinct_captures(captures.join(winners, "capture_id", "left_semi"))
+    spread = captures.repartition(parse_parallelism(captures), "capture_id")
+    return spread.join(winners, "capture_id", "left_semi").dropDuplicates(["capture_id"])
 
 
 def latest_usable(captures: DataFrame, kind: str) -> DataFrame:

@@ -22,10 +22,12 @@ inserts a ``tbody`` that is not in the markup.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -400,3 +402,8 @@ def inside(ancestors_col, pred):
 
 def text_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.filter(F.col("tag") == "#text")
+
+
+# The tree builder runs inside Python workers. Shipping this module by value means
+# executors need only PySpark and PyArrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
