@@ -28,8 +28,8 @@ def squash(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Roll and page text: literal ``&nbsp`` removed, trimmed, runs collapsed, missing as ''."""
-    no_entity = F.regexp_replace(col_(c), r"&nbsp;?", " ")
+    """Roll text: literal ``&nbsp`` removed, trimmed, runs collapsed, missing as ''."""
+    no_entity = F.regexp_replace(col_(c), "&nbsp", "")
     return F.coalesce(squash(no_entity), F.lit(""))
 
 

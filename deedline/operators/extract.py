@@ -59,7 +59,7 @@ def nonblank_texts(texts: Column | str) -> Column:
 
 
 def grid_rows(nodes: DataFrame, align: str = "cell") -> DataFrame:
-    """Zip a table's header texts with each body row's cells (E3).
+    """Zip a table's header texts with each body row's cells.
 
     ``nodes`` holds the nodes of the tables to read, each table being the scope root
     (``scope_root``). Headers are the ``th`` texts of ``thead`` in order; each ``tbody``

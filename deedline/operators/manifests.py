@@ -28,7 +28,7 @@ def match_county(counties: DataFrame, county: str) -> str | None:
 
 
 def id_range(spark: SparkSession, county: str | None, lo: int, hi: int) -> DataFrame:
-    """Half-open range of candidate document ids ``lo <= id < hi`` (M1)."""
+    """Half-open range of candidate document ids ``lo <= id < hi``."""
     if county is None or hi <= lo:
         return spark.createDataFrame([], "county string, doc_id bigint")
     return spark.range(lo, hi).select(F.lit(county).alias("county"), F.col("id").alias("doc_id"))
@@ -37,7 +37,7 @@ def id_range(spark: SparkSession, county: str | None, lo: int, hi: int) -> DataF
 def year_sequence_grid(
     spark: SparkSession, county: str | None, first_year: int = 1951, last_year: int = 1978, max_seq: int = 1_000_000
 ) -> DataFrame:
-    """Every (year, sequence) work item, ``seq`` from 1 to ``max_seq`` (M2).
+    """Every (year, sequence) work item, ``seq`` from 1 to ``max_seq``.
 
     One ``spark.range`` over ``years × max_seq`` ids; year and sequence are derived by
     integer arithmetic, so no cross join is needed.
@@ -76,7 +76,7 @@ def date_windows(
     step: int = 8,
     span: int = 7,
 ) -> DataFrame:
-    """Windows ``[start, start + span]`` from ``origin`` every ``step`` days (M3)."""
+    """Windows ``[start, start + span]`` from ``origin`` every ``step`` days."""
     if county is None:
         return spark.createDataFrame([], "county string, window_start date, window_end date")
     o = _to_date(origin)
@@ -90,7 +90,7 @@ def date_windows(
 
 
 def search_grid(windows: DataFrame, doc_types: Iterable[str] = ("LP", "AFF")) -> DataFrame:
-    """One search per window and document type, keyed ``start:end:type`` (M4)."""
+    """One search per window and document type, keyed ``start:end:type``."""
     types = F.array(*[F.lit(t) for t in doc_types])
     out = windows.select("county", "window_start", "window_end", F.explode(types).alias("doc_type"))
     key = F.concat_ws(
@@ -110,7 +110,7 @@ def windows_containing(
     step: int,
     span: int,
 ) -> DataFrame:
-    """Every window start whose window contains the row's date (J10).
+    """Every window start whose window contains the row's date.
 
     An interval join without a join: the candidate starts of a date are the bucket
     ``floor((d - origin) / step)`` and the ``floor(span / step)`` buckets before it.
@@ -134,7 +134,7 @@ def windows_containing(
 
 
 def result_pages(searches: DataFrame, total: str = "total", page_size: int = 50) -> DataFrame:
-    """Pages 2 to ``ceil(total / page_size)`` of searches with more than one page (M5).
+    """Pages 2 to ``ceil(total / page_size)`` of searches with more than one page.
 
     The filter guards ``sequence``, which would count down for a one-page result.
     """
@@ -144,7 +144,7 @@ def result_pages(searches: DataFrame, total: str = "total", page_size: int = 50)
 
 
 def document_pages(docs: DataFrame, count: str = "page_count", base: int = 0) -> DataFrame:
-    """One row per page of a document, numbered from ``base``; empty documents give none (M7)."""
+    """One row per page of a document, numbered from ``base``; empty documents give none."""
     n = F.col(count)
     return docs.filter(n > 0).withColumn("page", F.explode(F.sequence(F.lit(base), F.lit(base) + n - 1)))
 
@@ -162,7 +162,7 @@ def percent_encode(c: Column | str) -> Column:
 
 
 def request_urls(keys: DataFrame, prefix: Column, key_col: str) -> DataFrame:
-    """Source URL of each key: ``prefix`` followed by the percent-encoded key (M8)."""
+    """Source URL of each key: ``prefix`` followed by the percent-encoded key."""
     return keys.withColumn("url", F.concat(prefix, percent_encode(key_col)))
 
 

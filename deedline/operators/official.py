@@ -57,7 +57,7 @@ def parsed_json(captures: DataFrame, schema: str) -> DataFrame:
 # -- JSON searches ------------------------------------------------------------------
 
 def search_hits(captures: DataFrame, latest: bool = True) -> DataFrame:
-    """Hits of usable JSON search pages (E26): one row per ``Data`` element.
+    """Hits of usable JSON search pages: one row per ``Data`` element.
 
     Output: ``capture_id, county, key, search, page, fetched_at, position, hit``. With
     ``latest`` only the latest capture of each key counts.
@@ -108,7 +108,7 @@ def first_page_totals(captures: DataFrame) -> DataFrame:
 
 def top_per_search(captures: DataFrame, n: int = 50, p: int = 1) -> DataFrame:
     """Page ``p`` of at most ``n`` hits per search, ordered by record time, document id
-    and capture (L2). A document keeps its first hit in that order."""
+    and capture. A document keeps its first hit in that order."""
     from pyspark.sql import Window
 
     pages = distinct_captures(of_kind(captures, "search_json").filter(F.col("status") == 200))
@@ -150,7 +150,7 @@ def document_page_counts(captures: DataFrame) -> DataFrame:
 
 
 def link_documents(captures: DataFrame) -> DataFrame:
-    """Search hits joined to their document detail and viewer path on the document id (J5)."""
+    """Search hits joined to their document detail and viewer path on the document id."""
     hits = distinct_captures(of_kind(captures, "search_json").filter(F.col("status") == 200))
     ids = parsed_json(hits.select("capture_id", "body"), SEARCH_JSON).select(
         F.explode("j.Data.DocumentId").alias("document_id")
@@ -167,7 +167,7 @@ def link_documents(captures: DataFrame) -> DataFrame:
 # -- page images and embedded PDFs ----------------------------------------------------
 
 def bundle_pages(captures: DataFrame) -> DataFrame:
-    """Captured page images of each document in page order, with the missing pages (A8)."""
+    """Captured page images of each document in page order, with the missing pages."""
     from deedline.operators.classify import JPEG_MAGIC, starts_with_bytes
     from deedline.operators.manifests import document_pages
 
@@ -192,7 +192,7 @@ def strict_base64(c: Column) -> Column:
 
 
 def embedded_documents(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Base64 PDFs of JSON responses decoded into blobs with object keys (E28).
+    """Base64 PDFs of JSON responses decoded into blobs with object keys.
 
     Returns ``(blobs, rejects)``: blobs have ``capture_id, object_key, content, size,
     sha256``; rejects are the captures whose ``d`` is missing or not valid base64.
@@ -218,7 +218,7 @@ def embedded_documents(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
 # -- XML instrument searches -----------------------------------------------------------
 
 def instrument_parties(captures: DataFrame) -> DataFrame:
-    """One row per ``Instrument`` element (one party of one instrument) in document order (E27).
+    """One row per ``Instrument`` element (one party of one instrument) in document order.
 
     The schema declares ``Instrument`` as an array, so a one-element collection is a
     one-row array and an empty collection gives nothing.
@@ -235,7 +235,7 @@ def instrument_parties(captures: DataFrame) -> DataFrame:
 
 
 def roll_up_parties(parties: DataFrame) -> DataFrame:
-    """Group party rows into instruments (A1): scalars from the first element,
+    """Group party rows into instruments: scalars from the first element,
     ``FROM_PARTY`` names to ``from_parties``, every other party type to ``to_parties``,
     both in document order with duplicates."""
     scal = F.struct("InstrumentNumber", "InstrumentType", "DateFiled", "NumberOfPages")
@@ -273,19 +273,19 @@ def _split_lines(texts: Column) -> Column:
 
 
 def clean_value_lines(texts: Column, sep: str = " \n", drop_colons: bool = False) -> Column:
-    """Lines trimmed (NBSP included), optionally without ``:``, blanks dropped, joined (C2)."""
+    """Lines trimmed (NBSP included), optionally without ``:``, blanks dropped, joined."""
     lines = F.transform(_split_lines(texts), lambda s: strip_ws(F.regexp_replace(s, ":", "") if drop_colons else s))
     return F.array_join(F.filter(lines, lambda s: F.length(s) > 0), sep)
 
 
 def clean_label(texts: Column) -> Column:
-    """Label with ``:``, ``.`` and ``#`` removed, first non-empty line, trimmed (C2)."""
+    """Label with ``:``, ``.`` and ``#`` removed, first non-empty line, trimmed."""
     lines = F.transform(_split_lines(texts), lambda s: strip_ws(F.translate(s, ":.#", "")))
     return F.get(F.filter(lines, lambda s: F.length(s) > 0), 0)
 
 
 def clerk_detail_pairs(pages: DataFrame, drop_colons: bool = True) -> DataFrame:
-    """Label/value pairs of clerk detail pages, one per ``div.docDetailRow`` (E22).
+    """Label/value pairs of clerk detail pages, one per ``div.docDetailRow``.
 
     The value is the first non-empty of: link text, span text, the text of
     ``div.formInput``, then of ``div.listDocDetails``. ``Book Type`` lines are joined
@@ -342,7 +342,7 @@ def clerk_pages(captures: DataFrame) -> DataFrame:
 
 
 def official_records(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Official records of clerk detail pages (E22, C2, C6, C8).
+    """Official records of clerk detail pages.
 
     Returns ``(records, rejects)``. A record has ``filename = year-instrument.pdf``;
     pages without an instrument or a parsable record date are rejected with a reason.
@@ -394,7 +394,7 @@ CLERK_FILE_LABELS = {"Rec Date:": "rec_date", "Doc Type:": "doc_type", "Book/Pag
 
 
 def clerk_file_pages(captures: DataFrame) -> DataFrame:
-    """Latest usable clerk file-number page per ``year:seq`` key, classified (E11, E23, F2).
+    """Latest usable clerk file-number page per ``year:seq`` key, classified.
 
     ``cfn`` is the value of ``input#hfCfn``; pages without it are ``session_expired``,
     ``no_records`` or ``error`` by the text of ``span#lblError``. Record fields are the
@@ -463,7 +463,7 @@ SEARCH_LABELS = {"Rec Date:": "rec_date", "Grantor:": "grantor", "Grantee:": "gr
 
 
 def search_result_rows(pages: DataFrame) -> DataFrame:
-    """Rows of ``table#searchResultsTable > tbody > tr`` as instruments (E24)."""
+    """Rows of ``table#searchResultsTable > tbody > tr`` as instruments."""
     nodes = shred_pages(pages, [Scope("results", "table", id="searchResultsTable")])
     in_row = nodes.withColumn("tr", nearest(F.col("ancestors"), lambda a: a["tag"] == "tr"))
     # The row's parent must be a tbody whose parent is the results table.
@@ -519,7 +519,7 @@ def search_result_rows(pages: DataFrame) -> DataFrame:
 
 
 def next_page_links(pages: DataFrame) -> DataFrame:
-    """``href`` of every link whose trimmed text is exactly ``Next`` (M6)."""
+    """``href`` of every link whose trimmed text is exactly ``Next``."""
     nodes = shred_pages(pages, [Scope("a", "a")])
     links = element_texts(nodes, F.col("tag") == "a", lambda a: a["tag"] == "a")
     nxt = links.filter((strip_ws("text") == "Next") & F.col("attrs")["href"].isNotNull())
@@ -529,7 +529,7 @@ def next_page_links(pages: DataFrame) -> DataFrame:
 
 def result_links(pages: DataFrame) -> DataFrame:
     """Links inside the results table made absolute against the page URL, with the
-    ``id`` query parameter (C11)."""
+    ``id`` query parameter."""
     nodes = shred_pages(pages, [Scope("results", "table", id="searchResultsTable")])
     hrefs = nodes.filter((F.col("tag") == "a") & F.col("attrs")["href"].isNotNull()).select(
         "capture_id", F.col("attrs")["href"].alias("href")

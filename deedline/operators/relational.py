@@ -8,6 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedline.session import checkpoint_dir
+
 _LOW33 = (1 << 33) - 1
 
 
@@ -20,12 +22,19 @@ def with_position(
     ``monotonically_increasing_id`` then numbers rows consecutively inside each
     partition (partition id in the upper bits). A small table of per-partition counts
     (one row per partition) turns those into global positions.
+
+    The numbered rows are checkpointed to the shared checkpoint folder: the counts and
+    the rows must come from one and the same partitioning, and a second evaluation
+    could sample other range bounds (or lose an executor and recompute differently).
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_ = (
         df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order])
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
         .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
     )
     counts = sorted_.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -44,13 +53,13 @@ def with_position(
 
 
 def resume_from(df: DataFrame, order: list[str], offset: int) -> DataFrame:
-    """Rows whose 1-based position in ``order`` exceeds ``offset`` (L1)."""
+    """Rows whose 1-based position in ``order`` exceeds ``offset``."""
     return with_position(df, order).filter(F.col("position") > F.lit(offset))
 
 
 def balanced_batches(df: DataFrame, n: int, order: list[str], name: str = "batch") -> DataFrame:
     """Cut rows in ``order`` into ``n`` contiguous batches whose sizes differ by at most
-    one, the larger ones first, numbered from 1 (M9)."""
+    one, the larger ones first, numbered from 1."""
     joined = with_position(df, order, "_p", total_name="_count")
     q = F.floor(F.col("_count") / F.lit(n))
     r = F.col("_count") - q * F.lit(n)
@@ -61,14 +70,14 @@ def balanced_batches(df: DataFrame, n: int, order: list[str], name: str = "batch
 
 
 def pending_work(items: DataFrame, finished: DataFrame, item_key: str, finished_key: str | None = None) -> DataFrame:
-    """Work items whose key is not in the finished set (J1), compared as text."""
+    """Work items whose key is not in the finished set, compared as text."""
     fk = finished_key or item_key
     done = finished.select(F.col(fk).cast("string").alias("_done")).distinct()
     return items.join(done, F.col(item_key).cast("string") == F.col("_done"), "left_anti")
 
 
 def union_shards(*tables: DataFrame) -> DataFrame:
-    """Concatenate tables with different fields, aligned by name, keeping duplicates (U1)."""
+    """Concatenate tables with different fields, aligned by name, keeping duplicates."""
     out = tables[0]
     for t in tables[1:]:
         out = out.unionByName(t, allowMissingColumns=True)
@@ -76,7 +85,7 @@ def union_shards(*tables: DataFrame) -> DataFrame:
 
 
 def merge_ledger(*ledgers: DataFrame, column: str = "entry") -> DataFrame:
-    """Set union of finished keys (U2)."""
+    """Set union of finished keys."""
     return union_shards(*[t.select(F.col(t.columns[0]).cast("string").alias(column)) for t in ledgers]).distinct()
 
 
@@ -87,7 +96,7 @@ def trimmed_entries(lines: DataFrame, column: str = "entry") -> DataFrame:
 
 
 def status_consensus(log: DataFrame, by: str = "county", worker: str = "worker") -> DataFrame:
-    """Per group, each worker's latest status, counts by status and the common status (A5).
+    """Per group, each worker's latest status, counts by status and the common status.
 
     The latest row per worker is the greatest ``(logged_at, seq)``; ``common`` is the
     status when all workers agree, else ''. ``exhausted`` means every worker reports
@@ -124,7 +133,7 @@ def until_failure(
     order: list[str],
     tolerated: int = 10,
 ) -> DataFrame:
-    """Rows of each run before it stops at the ``tolerated + 1``-th failure in a row (W3).
+    """Rows of each run before it stops at the ``tolerated + 1``-th failure in a row.
 
     A success resets the count. The streak id is the running count of successes; the
     failures in a row are the running count within the streak; the run stops at the

@@ -93,7 +93,7 @@ def sales_in_window(sales: DataFrame, as_of: str) -> DataFrame:
 
 def sales_within_radius(points: DataFrame, sales: DataFrame, distance: float = 1500.0, as_of: str = "2024-01-01") -> DataFrame:
     """Per parcel with a point: count and total price of the sales of parcels within the
-    distance (itself included) over the three years to ``as_of`` (J7).
+    distance (itself included) over the three years to ``as_of``.
 
     Sales are pre-aggregated per folio before the pair join, so the join carries one
     row per pair, not one per sale.
@@ -125,7 +125,7 @@ def parcel_neighborhoods(points: DataFrame) -> DataFrame:
 
 def sales_in_neighborhood(points: DataFrame, sales: DataFrame, as_of: str = "2024-01-01") -> DataFrame:
     """Per parcel: count and total price of the sales in its neighbourhood over the
-    three years to ``as_of`` (J8).
+    three years to ``as_of``.
 
     Sales are summed per neighbourhood first (a partial aggregate, so a neighbourhood
     holding a fifth of the parcels is combined map-side); the per-neighbourhood totals
@@ -144,7 +144,7 @@ def sales_in_neighborhood(points: DataFrame, sales: DataFrame, as_of: str = "202
 
 
 def owners_within_radius(points: DataFrame, distance: float = 100.0) -> DataFrame:
-    """Mailing list: every owner of every parcel within the distance of each parcel (J9)."""
+    """Mailing list: every owner of every parcel within the distance of each parcel."""
     pts = parcel_points(points)
     owners = points.select(F.col("parcel_id").alias("other_id"), strip_ws("owner").alias("owner")).distinct()
     pairs = pairs_within(pts, distance)

@@ -12,15 +12,15 @@ from deedline.sources.tables import Tables
 
 
 def distinct_assets(manifest: DataFrame) -> DataFrame:
-    """Distinct trimmed, non-empty image URLs (A2)."""
+    """Distinct trimmed, non-empty image URLs."""
     u = strip_ws("image_url")
     return manifest.select(u.alias("image_url")).filter(F.length("image_url") > 0).distinct()
 
 
 def unique_names(assets: DataFrame) -> DataFrame:
     """File names: from ``img=…`` or the last path segment; a name that is not ``.jpg``
-    becomes the URL's SHA-256 + ``.jpg`` (C12); among URLs sharing a name the smallest
-    URL keeps it and the others get the hash name (W2)."""
+    becomes the URL's SHA-256 + ``.jpg``; among URLs sharing a name the smallest
+    URL keeps it and the others get the hash name."""
     raw = image_name("image_url")
     named = assets.withColumn("_name", F.when(F.lower(raw).endswith(".jpg"), raw).otherwise(hashed_jpg("image_url")))
     first = Window.partitionBy("_name").orderBy("image_url")

@@ -89,7 +89,7 @@ def official_backfill_plan(
     hi: int = 1000,
     template: str = "https://clerk.{county}.example/Details/{id}",
 ) -> DataFrame:
-    """Ids of a county's range not yet finished or failed, with their request URLs (M1, J1)."""
+    """Ids of a county's range not yet finished or failed, with their request URLs."""
     t = Tables(spark, root)
     done = _ledger_entries(t.ledger_lines, [f"{county}_finished", f"{county}_failed"]).unionByName(
         _finished_clerk_keys(t.captures, county)

@@ -37,7 +37,7 @@ def owners_within_radius(spark: SparkSession, root: str, distance: float = 100.0
 
 def property_report_of(roll: DataFrame, captures: DataFrame, points: DataFrame, counties: DataFrame) -> DataFrame:
     """One row per roll parcel with its latest appraisal and tax captures, whether it
-    has a point, and how many captures name it (J11).
+    has a point, and how many captures name it.
 
     Each side is aggregated to one row per key before the left joins, so a parcel with
     many captures (one holds a tenth of all rows) never multiplies the report.

@@ -28,7 +28,7 @@ def clerk_detail_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_official_records(captures: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Records of the clerk pages, first capture per file name, not yet in the store (A3, K2)."""
+    """Records of the clerk pages, first capture per file name, not yet in the store."""
     records, rejects = O.official_records(captures)
     cols = ["filename", "county", "instrument", "year", "record_date", "doc_type", "capture_id", "fetched_at", "key", "fields"]
     first = earliest_by(records.select(*cols), ["filename"], ["fetched_at", "capture_id"])

@@ -17,7 +17,7 @@ from deedline.sources.tables import Tables
 
 
 def object_keys_of(records: DataFrame) -> DataFrame:
-    """``county/year/filename``, the year being the file name up to its first ``-`` (C10)."""
+    """``county/year/filename``, the year being the file name up to its first ``-``."""
     return records.select("filename", object_key("county", year_prefix("filename"), "filename").alias("object_key"))
 
 
@@ -34,7 +34,7 @@ def search_records(
     as_of: str | dt.date | None = None,
     days: int | None = None,
 ) -> DataFrame:
-    """Records whose record date falls in an inclusive range and whose type is in a set (F4).
+    """Records whose record date falls in an inclusive range and whose type is in a set.
 
     Either ``date_from``/``date_to`` or ``as_of`` with ``days`` (from = as_of - days,
     to = as_of); the as-of date is a parameter, never "today". Null dates never match.
@@ -83,7 +83,7 @@ def lookup_records(
     book_page: str | None = None,
     party: str | None = None,
 ) -> DataFrame:
-    """Records matching all given criteria (F5): year, exact instrument, exact book/page,
+    """Records matching all given criteria: year, exact instrument, exact book/page,
     and a party pattern (``*`` any run, case and outer white space ignored) tested
     against the grantor field. No criteria returns every record."""
     cond = F.lit(True)
@@ -145,5 +145,5 @@ def records_year_export(spark: SparkSession, root: str, years: Iterable[int] | N
 
 
 def export_records_by_year(spark: SparkSession, root: str, path: str, years: Iterable[int] | None = None) -> list[str]:
-    """Write one gzip CSV folder per year, columns aligned by field name (K5)."""
+    """Write one gzip CSV folder per year, columns aligned by field name."""
     return export_years(Tables(spark, root).stored_records, path, years)

@@ -20,7 +20,7 @@ def roll_code(roll_file) -> F.Column:
 
 
 def with_county(roll: DataFrame, counties: DataFrame, file_col: str = "roll_file") -> DataFrame:
-    """Roll file name → two-digit code → county name (J6).
+    """Roll file name → two-digit code → county name.
 
     The county list has a fixed, small size (67 rows), so it is broadcast.
     """
@@ -30,7 +30,7 @@ def with_county(roll: DataFrame, counties: DataFrame, file_col: str = "roll_file
 
 
 def parcel_id_formats_of(roll: DataFrame) -> DataFrame:
-    """Display forms of each distinct 13-digit parcel id of the roll (C5)."""
+    """Display forms of each distinct 13-digit parcel id of the roll."""
     digits = roll.select(parcel_digits("parcel_id").alias("digits")).filter(F.col("digits").isNotNull()).distinct()
     dashed = dashed_folio("digits")
     return digits.select(
@@ -61,7 +61,7 @@ def owner_names_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_url_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Appraiser request URL of every distinct (county, parcel) of the roll (M8)."""
+    """Appraiser request URL of every distinct (county, parcel) of the roll."""
     t = Tables(spark, root)
     roll = t.roll_rows.select("roll_file", strip_ws("parcel_id").alias("parcel_id")).filter(
         F.col("parcel_id").isNotNull() & (F.length("parcel_id") > 0)
@@ -73,6 +73,6 @@ def request_url_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_from(spark: SparkSession, root: str, offset: int = 4500) -> DataFrame:
-    """Roll rows after the first ``offset`` in (roll_file, line_no) order, with positions (L1)."""
+    """Roll rows after the first ``offset`` in (roll_file, line_no) order, with positions."""
     roll = Tables(spark, root).roll_rows.select("roll_file", "line_no", "parcel_id")
     return resume_rows(roll, ["roll_file", "line_no"], offset).select("position", "roll_file", "line_no", "parcel_id")

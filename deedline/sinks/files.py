@@ -27,12 +27,12 @@ def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 
 def append_records(df: DataFrame, path: str, partition_by: Iterable[str] = ("county",)) -> None:
-    """Plain insert (K1): a rerun appends the same rows again."""
+    """Plain insert: a rerun appends the same rows again."""
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def first_wins(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-    """Keep the first row per key in the stated order (A3).
+    """Keep the first row per key in the stated order.
 
     ``dropDuplicates`` would keep an arbitrary row; a window ranking names the winner.
     """
@@ -44,7 +44,7 @@ def first_wins(df: DataFrame, key: str | list[str], order: list[str]) -> DataFra
 def last_wins(
     current: DataFrame, updates: DataFrame, key: str | list[str], order: list[str], keep: str = "last"
 ) -> DataFrame:
-    """Replace the whole record per key with the newest one, or insert it (A4).
+    """Replace the whole record per key with the newest one, or insert it.
 
     With ``keep="first"`` the record with the smallest ``order`` wins instead, so a late
     arrival of an earlier capture still replaces a later one.
@@ -65,7 +65,7 @@ def insert_new_records(
     key: str = "filename",
     partition_by: Iterable[str] = ("county", "year"),
 ) -> DataFrame:
-    """Append only rows whose key is not yet in the store at ``path`` (K2).
+    """Append only rows whose key is not yet in the store at ``path``.
 
     Returns the rows to insert (evaluated before the write, so it can be reused for a
     ledger). A rerun inserts nothing.
@@ -101,7 +101,7 @@ def upsert_records(
     version: int | None = None,
     keep: str = "last",
 ) -> DataFrame:
-    """Store the result of :func:`last_wins` as the next snapshot of ``base`` (K3).
+    """Store the result of :func:`last_wins` as the next snapshot of ``base``.
 
     The new snapshot goes to ``base/v=N+1`` (or ``v=version`` when given, which makes a
     replay of the same batch id write the same folder), then the pointer moves. The
@@ -121,7 +121,7 @@ def upsert_records(
 
 
 def write_blobs(blobs: DataFrame, base: str) -> DataFrame:
-    """Store attachments under their object keys (K4); the same key overwrites.
+    """Store attachments under their object keys; the same key overwrites.
 
     ``blobs`` has ``object_key`` and ``content``; a SHA-256 digest is added. The blob
     store is a keyed snapshot store, so a rewritten key replaces the old bytes.
@@ -133,7 +133,7 @@ def write_blobs(blobs: DataFrame, base: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, mark_empty: bool = True) -> int:
-    """CSV with one header line (K6). With no rows, an ``_EMPTY`` marker is written too.
+    """CSV with one header line. With no rows, an ``_EMPTY`` marker is written too.
 
     Returns the number of rows written.
     """
@@ -147,12 +147,12 @@ def export_csv(df: DataFrame, path: str, mark_empty: bool = True) -> int:
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """Records as JSON lines (K7)."""
+    """Records as JSON lines."""
     df.write.mode("overwrite").json(path)
 
 
 def export_years(records: DataFrame, path: str, years: Iterable[int] | None = None) -> list[str]:
-    """One gzip CSV folder per year; the columns are the union of all field names (K5).
+    """One gzip CSV folder per year; the columns are the union of all field names.
 
     The field names are found with a distinct over the map keys (a small result), then
     every record is written with one column per name, aligned by name.
@@ -166,6 +166,6 @@ def export_years(records: DataFrame, path: str, years: Iterable[int] | None = No
 
 
 def write_ledger(keys: DataFrame, path: str, column: str | None = None) -> None:
-    """Finished or failed keys, one per line (K8). Call only after the data is committed."""
+    """Finished or failed keys, one per line. Call only after the data is committed."""
     c = column or keys.columns[0]
     keys.select(F.col(c).cast("string").alias("value")).distinct().write.mode("overwrite").text(path)
