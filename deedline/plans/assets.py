@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedline.functions.names import hashed_jpg, image_name
@@ -23,11 +23,13 @@ def unique_names(assets: DataFrame) -> DataFrame:
     URL keeps it and the others get the hash name."""
     raw = image_name("image_url")
     named = assets.withColumn("_name", F.when(F.lower(raw).endswith(".jpg"), raw).otherwise(hashed_jpg("image_url")))
-    first = Window.partitionBy("_name").orderBy("image_url")
-    ranked = named.withColumn("_r", F.row_number().over(first))
-    return ranked.select(
-        "image_url", F.when(F.col("_r") == 1, F.col("_name")).otherwise(hashed_jpg("image_url")).alias("file_name")
-    )
+    # The smallest URL per name comes from a partial aggregate (a name shared by very many
+    # URLs is combined map-side), joined back on the name; adaptive execution splits a
+    # hot name's partition of the join.
+    firsts = named.groupBy("_name").agg(F.min("image_url").alias("_first"))
+    joined = named.join(firsts, "_name")
+    keep = F.col("image_url") == F.col("_first")
+    return joined.select("image_url", F.when(keep, F.col("_name")).otherwise(hashed_jpg("image_url")).alias("file_name"))
 
 
 def plan_downloads(manifest: DataFrame, ledger: DataFrame, n_batches: int = 20) -> DataFrame:
