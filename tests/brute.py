@@ -7,6 +7,7 @@ small store copies, so the tests can check the Spark jobs row for row.
 
 from __future__ import annotations
 
+import json
 import re
 import urllib.parse
 import xml.etree.ElementTree as ET
@@ -393,3 +394,285 @@ def captures_text(captures):
         rows.append((r.capture_id, cs, len(decode(r.body, r.content_type))))
     return frame(rows, ["capture_id", "charset", "n_chars"])
 
+
+
+# -- more page jobs --------------------------------------------------------------------
+
+def html_window_backfill(captures):
+    rows = []
+    labels = {"rec_date": "Rec Date: ", "grantor": "Grantor: ", "grantee": "Grantee: ", "legal": "Legal: "}
+    for r in distinct_usable(captures, "search_html").itertuples():
+        t = by_id(parse(r.body, r.content_type), "searchResultsTable")
+        if t is None:
+            continue
+        trs = [tr for tb in t.children if tb.tag == "tbody" for tr in tb.children if tr.tag == "tr"]
+        for i, tr in enumerate(trs, 1):
+            strongs = [squash(s.all_text()) for s in tr.find_all(lambda n: n.tag == "strong")]
+            lines, cur = [], []
+            for n in tr.walk():
+                if n.tag == "br":
+                    lines.append("".join(cur))
+                    cur = []
+                elif n.tag == "#text":
+                    cur.append(n.text)
+            lines.append("".join(cur))
+            found = {}
+            for key, lab in labels.items():
+                for line in lines:
+                    if lab in line:
+                        found[key] = squash(line.split(lab, 1)[1])
+                        break
+            img = [a.attrs.get("href") for a in tr.find_all(lambda n: n.tag == "a") if strip(a.all_text()) == "View Image"]
+            rows.append((r.capture_id, i, strongs[0] if strongs else None, strongs[1] if len(strongs) > 1 else None,
+                         found.get("rec_date"), found.get("grantor"), found.get("grantee"), found.get("legal"),
+                         img[0] if img else None))
+    return frame(rows, ["capture_id", "row_no", "doc_type", "instrument", "rec_date", "grantor", "grantee", "legal", "image_link"])
+
+
+def permit_clean(s):
+    if s is None:
+        return ""
+    out = re.sub(r"[^0-9A-Za-zÀ-￿\-_,#./:]+", " ", s)
+    return strip(out)
+
+
+def permit_ingest(captures):
+    rows = []
+    for r in latest_usable(captures, "permit_page").itertuples():
+        root = parse(r.body, r.content_type)
+        addr = [a for d in root.find_all(lambda n: n.tag == "div" and "span2" in n.classes)
+                for a in d.find_all(lambda n: n.tag == "address")]
+        address = permit_clean(" ".join(t for a in addr for t in a.texts())) if addr else ""
+        status = [permit_clean(s.all_text())
+                  for al in root.find_all(lambda n: n.tag == "div" and "alert" in n.classes)
+                  for sp in al.find_all(lambda n: n.tag == "div" and "span1" in n.classes)
+                  for s in sp.find_all(lambda n: n.tag == "span")]
+        dc = root.first(lambda n: "permit-date-container" in n.classes)
+        applied = permit_clean(dc.all_text().split("Applied:", 1)[1]) if dc is not None and "Applied:" in dc.all_text() else ""
+        ic = root.first(lambda n: "permit-inspections-container" in n.classes)
+        insp = [permit_clean(li.all_text()) for li in ic.find_all(lambda n: n.tag == "li")] if ic is not None else []
+        s9 = root.first(lambda n: n.tag == "div" and "span9" in n.classes)
+        parcel = ""
+        if s9 is not None:
+            hits = [t for t in s9.texts() if "Parcel Num:" in t]
+            parcel = permit_clean(hits[0].split("Parcel Num:", 1)[1]) if hits else ""
+        rows.append((r.key, r.capture_id, address, status, applied, insp, parcel))
+    return frame(rows, ["permit", "capture_id", "address", "status", "applied", "inspections", "parcel_num"])
+
+
+def parcel_summary_pairs(captures):
+    rows = []
+    for r in latest_usable(captures, "parcel_page").itertuples():
+        sec = by_id(parse(r.body, r.content_type), "ctlBodyPane_ctl00_mSection")
+        if sec is None:
+            continue
+        tab = sec.first(lambda n: n.tag == "table" and "tabular-data-two-column" in n.classes)
+        if tab is None:
+            continue
+        pairs = {}
+        for tr in tab.find_all(lambda n: n.tag == "tr"):
+            texts = [squash(t) for t in tr.texts()]
+            texts = [t for t in texts if t]
+            if not texts:
+                continue
+            label, value = ("", texts[0]) if len(texts) == 1 else (texts[0], " ".join(texts[1:]))
+            pairs[norm_key(label)] = value
+        rows += [(r.key, k, v) for k, v in pairs.items()]
+    return frame(rows, ["folio", "label", "value"])
+
+
+def parcel_valuations(captures):
+    rows = []
+    for r in latest_usable(captures, "parcel_page").itertuples():
+        t = by_id(parse(r.body, r.content_type), "ctlBodyPane_ctl02_ctl01_grdValuation")
+        if t is None:
+            continue
+        head = [n for n in t.walk() if n.tag == "th" and any(a.tag == "thead" for a in _ancestors(n))]
+        periods = [strip(h.all_text()) for h in head[1:]]
+        for tr in t.find_all(lambda n: n.tag == "tr" and any(a.tag == "tbody" for a in _ancestors(n))):
+            th = [c for c in tr.children if c.tag == "th"]
+            tds = [c for c in tr.children if c.tag == "td"]
+            if not th:
+                continue
+            metric = strip(th[0].all_text())
+            for i, td in enumerate(tds):
+                if i < len(periods):
+                    raw = td.all_text()
+                    rows.append((r.key, metric, periods[i], raw, money(raw)))
+    return frame(rows, ["folio", "metric", "period", "raw", "value"])
+
+
+def parcel_buildings(captures):
+    rows = []
+    for r in latest_usable(captures, "parcel_page").itertuples():
+        root = parse(r.body, r.content_type)
+        for b, block in enumerate(root.find_all(lambda n: n.tag == "div" and "block-row" in n.classes), 1):
+            pairs = {}
+            for row in block.find_all(lambda n: n.tag == "div" and "row" in n.classes):
+                st = row.first(lambda n: n.tag == "strong")
+                sp = row.first(lambda n: n.tag == "span")
+                if st is None:
+                    continue
+                pairs[squash(st.all_text())] = squash(sp.all_text()) if sp is not None else None
+            rows += [(r.key, b, k, v) for k, v in pairs.items()]
+    return frame(rows, ["folio", "building", "label", "value"])
+
+
+def ad_valorem_lines(captures):
+    rows = []
+    for r in latest_usable(captures, "tax_detail").itertuples():
+        root = parse(r.body, r.content_type)
+        div = root.first(lambda n: n.tag == "div" and "row" in n.classes and "advalorem" in n.classes)
+        if div is None:
+            continue
+        district, pos = None, 0
+        for tb in div.find_all(lambda n: n.tag == "tbody"):
+            if "district-group" in tb.classes:
+                th = tb.first(lambda n: n.tag == "th" and "name" in n.classes)
+                district = strip(th.all_text()) if th is not None else None
+            elif "taxing-authority" in tb.classes:
+                for tr in [c for c in tb.children if c.tag == "tr"]:
+                    cells = {}
+                    for c in tr.children:
+                        if c.tag in ("td", "th"):
+                            for k in c.classes:
+                                cells.setdefault(k, c.all_text())
+                    pos += 1
+                    rows.append((r.key, pos, district, strip(cells.get("name")), money(cells.get("millage"), "0.00001"),
+                                 money(cells.get("assessed")), money(cells.get("exemption")), money(cells.get("taxable")),
+                                 money(cells.get("tax"))))
+    return frame(rows, ["folio", "position", "district", "taxing_authority", "millage", "assessed", "exemption", "taxable", "tax"])
+
+
+def latest_bills(captures):
+    rows = {}
+    for r in latest_usable(captures, "tax_history").itertuples():
+        root = parse(r.body, r.content_type)
+        for tr in root.find_all(lambda n: n.tag == "tr" and n.attrs.get("class") is not None and strip(n.attrs["class"]) == "regular"):
+            desc = tr.first(lambda n: n.tag == "th" and "description" in n.classes)
+            bill = strip(desc.all_text()) if desc is not None else None
+            bal = tr.first(lambda n: n.tag == "td" and "balance" in n.classes)
+            prints = [a.attrs["href"] for a in tr.find_all(lambda n: n.tag == "a" and "href" in n.attrs) if "Print" in a.all_text()]
+            href = prints[0] if prints else None
+            url = urllib.parse.urljoin(f"https://taxcollector.{r.county}.example/", href) if href else None
+            name = None
+            if href:
+                segs = [s for s in urllib.parse.urlsplit(href).path.split("/") if s]
+                name = "_".join(segs[-4:-1]) + ".pdf" if len(segs) >= 4 else None
+            rows.setdefault((r.key, bill), (r.key, bill, money(bal.all_text()) if bal is not None else None, url, name))
+    return frame(list(rows.values()), ["folio", "bill", "amount_due", "pdf_url", "pdf_name"])
+
+
+def xml_window_backfill(captures):
+    parties = instrument_parties(captures)
+    rows = []
+    full = {}
+    for r in distinct_usable(captures, "instrument_xml").itertuples():
+        try:
+            root = ET.fromstring(decode(r.body, r.content_type).encode("utf-8"))
+        except ET.ParseError:
+            continue
+        coll = root.find("InstrumentCollection")
+        for i, el in enumerate(coll.findall("Instrument") if coll is not None else [], 1):
+            full[(r.capture_id, i)] = {c.tag: (c.text or "") for c in el}
+    for (cid, iid), g in parties.groupby(["capture_id", "instrument_id"], sort=False, dropna=False):
+        g = g.sort_values("position")
+        first = full[(cid, int(g["position"].iloc[0]))]
+        pages = first.get("NumberOfPages")
+        try:
+            pages = int(strip(pages)) if pages is not None else None
+        except ValueError:
+            pages = None
+        rows.append((cid, iid, first.get("InstrumentNumber"), first.get("InstrumentType"), first.get("DateFiled"), pages,
+                     list(g.loc[g["party_type"] == "FROM_PARTY", "full_name"]),
+                     list(g.loc[g["party_type"] != "FROM_PARTY", "full_name"]) + list(g.loc[g["party_type"].isna(), "full_name"]),
+                     f"{iid}.pdf"))
+    return frame(rows, ["capture_id", "instrument_id", "instrument_number", "instrument_type", "date_filed", "pages",
+                        "from_parties", "to_parties", "pdf_name"])
+
+
+def bundle_pages(captures):
+    det = captures[(captures["kind"] == "detail_json") & (captures["status"] == 200) & captures["body"].notna()]
+    counts = {}
+    for r in det.drop_duplicates("capture_id").sort_values(["fetched_at", "capture_id"]).itertuples():
+        try:
+            n = json.loads(decode(r.body, r.content_type)).get("PageCount")
+        except (ValueError, AttributeError):
+            continue
+        if isinstance(n, int) and not isinstance(n, bool):
+            counts[r.key] = n
+    imgs = captures[(captures["kind"] == "page_image") & (captures["status"] == 200)]
+    got = {}
+    for r in imgs.itertuples():
+        if r.body is not None and bytes(r.body[:3]) == b"\xff\xd8\xff":
+            doc, _, page = r.key.rpartition(":")
+            if re.fullmatch(r"[+-]?\d+", page.strip()):
+                got.setdefault(r.key.split(":", 1)[0], set()).add(int(page))
+    rows = []
+    for doc, n in counts.items():
+        if n <= 0:
+            continue
+        have = sorted(p for p in got.get(doc, set()) if 0 <= p < n)
+        missing = [p for p in range(n) if p not in set(have)]
+        rows.append((doc, n, have, missing, not missing))
+    return frame(rows, ["document_id", "page_count", "pages", "missing", "complete"])
+
+
+def _sales(captures):
+    out = []
+    for folio, i, col, val in parcel_grid(captures, "ctlBodyPane_ctl08_ctl01_grdSales").itertuples(index=False):
+        out.append((folio, i, col, val))
+    df = frame(out, ["folio", "row_no", "column", "value"])
+    sales = []
+    for (folio, i), g in df.groupby(["folio", "row_no"]):
+        cells = dict(zip(g["column"], g["value"]))
+        d = pd.to_datetime(cells.get("sale_date"), format="%m/%d/%Y", errors="coerce")
+        p = money(re.sub(r"[$,]", "", cells.get("sale_price") or "x"))
+        if pd.notna(d) and p is not None:
+            sales.append((folio, d.date(), p))
+    return frame(sales, ["folio", "sale_date", "price"])
+
+
+def _window(sales, as_of="2024-01-01"):
+    import datetime as dt
+
+    hi = dt.date.fromisoformat(as_of)
+    lo = hi.replace(year=hi.year - 3)
+    return sales[(sales["sale_date"] > lo) & (sales["sale_date"] <= hi)]
+
+
+def sales_within_radius(points, captures, distance=1500.0):
+    import math
+
+    pts = points.dropna(subset=["lat", "lon"]).groupby("parcel_id")[["lat", "lon"]].mean()
+    s = _window(_sales(captures))
+    per = s.groupby("folio")["price"].agg(["count", "sum"])
+    rows = []
+    for pid, a in pts.iterrows():
+        n, tot = 0, Decimal("0")
+        for oid, b in pts.iterrows():
+            p1, p2 = math.radians(a.lat), math.radians(b.lat)
+            h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b.lon - a.lon) / 2) ** 2
+            if 2 * 20902231.0 * math.asin(min(1.0, math.sqrt(h))) <= distance and oid in per.index:
+                n += int(per.loc[oid, "count"])
+                tot += per.loc[oid, "sum"]
+        rows.append((pid, n, tot))
+    return frame(rows, ["parcel_id", "n_sales", "total_price"])
+
+
+def sales_in_neighborhood(points, captures):
+    named = points.dropna(subset=["neighborhood"])
+    counts = named.groupby(["parcel_id", "neighborhood"]).size().reset_index(name="n")
+    counts = counts.sort_values(["parcel_id", "n", "neighborhood"], ascending=[True, False, True])
+    hood = counts.groupby("parcel_id").head(1).set_index("parcel_id")["neighborhood"]
+    s = _window(_sales(captures))
+    s = s[s["folio"].isin(hood.index)]
+    s = s.assign(h=s["folio"].map(hood))
+    tot = s.groupby("h")["price"].agg(["count", "sum"])
+    rows = []
+    for pid, h in hood.items():
+        if h in tot.index:
+            rows.append((pid, h, int(tot.loc[h, "count"]), tot.loc[h, "sum"]))
+        else:
+            rows.append((pid, h, 0, Decimal("0")))
+    return frame(rows, ["parcel_id", "neighborhood", "n_sales", "total_price"])

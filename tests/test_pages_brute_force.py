@@ -25,6 +25,21 @@ CASES = {
     "clerk_file_ingest": B.clerk_file_ingest,
     "instrument_parties": B.instrument_parties,
     "captures_text": B.captures_text,
+    "html_window_backfill": B.html_window_backfill,
+    "permit_ingest": B.permit_ingest,
+    "parcel_summary_pairs": B.parcel_summary_pairs,
+    "parcel_valuations": B.parcel_valuations,
+    "parcel_buildings": B.parcel_buildings,
+    "ad_valorem_lines": B.ad_valorem_lines,
+    "latest_bills": B.latest_bills,
+    "xml_window_backfill": B.xml_window_backfill,
+    "bundle_pages": B.bundle_pages,
+}
+
+# Jobs that also read the geocoded points.
+WITH_POINTS = {
+    "sales_within_radius": B.sales_within_radius,
+    "sales_in_neighborhood": B.sales_in_neighborhood,
 }
 
 _captures: dict[str, pd.DataFrame] = {}
@@ -43,3 +58,13 @@ def test_job_equals_brute_force(spark, name, folder):
     want = CASES[name](captures(folder))
     report = diff(got, want)
     assert report == "", f"{name} on {folder}:\n{report}"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(WITH_POINTS))
+def test_neighbour_job_equals_brute_force(spark, name, folder):
+    points = pd.read_parquet(f"{store(folder)}/parcel_points.parquet")
+    got = JOBS[name](spark, store(folder)).toPandas()
+    want = WITH_POINTS[name](points, captures(folder))
+    report = diff(got, want)
+    assert report == "", f"{name} on {folder}:\n{report}"
