@@ -676,3 +676,116 @@ def sales_in_neighborhood(points, captures):
         else:
             rows.append((pid, h, 0, Decimal("0")))
     return frame(rows, ["parcel_id", "neighborhood", "n_sales", "total_price"])
+
+
+# -- clerk pairs and tax records ------------------------------------------------------
+
+def _value_lines(text, sep, drop_colons):
+    lines = [strip(x) for x in text.split("\n")]
+    if drop_colons:
+        lines = [x.replace(":", "") for x in lines]
+    lines = [x for x in lines if x]
+    return sep.join(lines)
+
+
+def clerk_detail_pairs(captures):
+    c = captures[(captures["kind"] == "clerk_detail") & (captures["status"] == 200) & captures["body"].notna()]
+    rows = []
+    for r in c.drop_duplicates("capture_id").itertuples():
+        root = parse(r.body, r.content_type)
+        pairs = {}
+        for row in root.find_all(lambda n: n.tag == "div" and "docDetailRow" in n.classes):
+            lab = row.first(lambda n: n.tag == "div" and "detailLabel" in n.classes)
+            if lab is None:
+                continue
+            raw = re.sub(r"[:.#]", "", lab.all_text())
+            first_line = next((strip(x) for x in raw.split("\n") if strip(x)), "")
+            if not first_line:
+                continue
+            sep = " " if first_line == "Book Type" else " \n"
+            value = None
+            for pred in (lambda n: n.tag == "a", lambda n: n.tag == "span",
+                         lambda n: n.tag == "div" and "formInput" in n.classes,
+                         lambda n: n.tag == "div" and "listDocDetails" in n.classes):
+                el = row.first(pred)
+                if el is not None:
+                    v = _value_lines(el.all_text(), sep, True)
+                    if v:
+                        value = v
+                        break
+            pairs[first_line] = value
+        rows += [(r.capture_id, k, v) for k, v in pairs.items()]
+    return frame(rows, ["capture_id", "label", "value"])
+
+
+def _footers(root):
+    adv = root.first(lambda n: n.tag == "div" and "row" in n.classes and "advalorem" in n.classes)
+    foot_adv = None
+    if adv is not None:
+        tf = adv.first(lambda n: n.tag == "tfoot")
+        td = tf.first(lambda n: n.tag == "td" and "tax" in n.classes) if tf is not None else None
+        foot_adv = money(td.all_text()) if td is not None else None
+    text = root.all_text()
+    m = re.search(r"Combined taxes and assessments:([^\n<]*)", text)
+    combined = money(m.group(1)) if m else None
+    return foot_adv, combined
+
+
+def tax_totals_check(captures):
+    adv = ad_valorem_lines(captures)
+    non = non_ad_valorem_lines(captures)
+    rows = []
+    for r in latest_usable(captures, "tax_detail").itertuples():
+        root = parse(r.body, r.content_type)
+        foot_adv, combined = _footers(root)
+        a = adv[adv["folio"] == r.key]
+        n = non[non["folio"] == r.key]
+        line_tax = [
+            (t * m / 1000).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            for t, m in zip(a["taxable"], a["millage"]) if t is not None and m is not None
+        ]
+        comp_adv = sum(line_tax, Decimal("0")) if line_tax else None
+        millage_total = sum((m for m in a["millage"] if m is not None), Decimal("0")) if a["millage"].notna().any() else None
+        amounts = [x for x in n["amount"] if x is not None]
+        comp_assess = sum(amounts, Decimal("0"))
+        if foot_adv is None or combined is None or comp_adv is None:
+            matches = None
+        else:
+            matches = comp_adv == foot_adv and (comp_adv + (comp_assess or Decimal("0"))) == combined
+        rows.append((r.key, millage_total, comp_adv, foot_adv, comp_assess, combined, matches))
+    return frame(rows, ["folio", "millage_total", "computed_ad_valorem", "footer_ad_valorem", "computed_assessments",
+                        "footer_combined", "matches"])
+
+
+def bill_payments(captures):
+    rows = []
+    for r in latest_usable(captures, "tax_history").itertuples():
+        root = parse(r.body, r.content_type)
+        hist = root.first(lambda n: n.tag == "div" and "bill-history" in n.classes)
+        if hist is None:
+            continue
+        bill, counters = None, {}
+        for tr in hist.find_all(lambda n: n.tag == "tr"):
+            cls = strip(tr.attrs.get("class") or "")
+            if cls not in ("regular", "partial-payment", "refund"):
+                continue
+            if cls == "regular":
+                desc = tr.first(lambda n: n.tag == "th" and "description" in n.classes)
+                bill = (strip(desc.all_text()) if desc is not None else "", id(tr))
+            if bill is None:
+                continue
+            kind = "refund" if cls == "refund" else "payment"
+            st_el = tr.first(lambda n: n.tag == "td" and "status" in n.classes)
+            st = st_el.all_text() if st_el is not None else ""
+            tm = tr.first(lambda n: n.tag == "time")
+            amount = None
+            if kind == "payment":
+                m = re.search(r"(?:Paid|Payment)\s*(\$?\s*[0-9][0-9,]*(?:\.[0-9]+)?)", st)
+                amount = money(m.group(1)) if m else None
+            receipt = strip(st.split("Receipt #", 1)[1]) if "Receipt #" in st else None
+            m = re.search(r"Check #\s*(\S+)", st)
+            check = m.group(1) if ("Check #" in st and m) else ("" if "Check #" in st else None)
+            counters[(bill, kind)] = counters.get((bill, kind), 0) + 1
+            rows.append((r.key, bill[0], kind, counters[(bill, kind)], amount, strip(tm.all_text()) if tm is not None else "",
+                         receipt, check))
+    return frame(rows, ["folio", "bill", "kind", "seq", "amount", "date", "receipt", "check_number"])

@@ -34,6 +34,9 @@ CASES = {
     "latest_bills": B.latest_bills,
     "xml_window_backfill": B.xml_window_backfill,
     "bundle_pages": B.bundle_pages,
+    "clerk_detail_pairs": B.clerk_detail_pairs,
+    "tax_totals_check": B.tax_totals_check,
+    "bill_payments": B.bill_payments,
 }
 
 # Jobs that also read the geocoded points.
