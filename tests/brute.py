@@ -789,3 +789,26 @@ def bill_payments(captures):
             rows.append((r.key, bill[0], kind, counters[(bill, kind)], amount, strip(tm.all_text()) if tm is not None else "",
                          receipt, check))
     return frame(rows, ["folio", "bill", "kind", "seq", "amount", "date", "receipt", "check_number"])
+
+
+def tax_record_upsert(captures):
+    hist = {r.key: r for r in latest_usable(captures, "tax_history").itertuples()}
+    rows = []
+    for d in latest_usable(captures, "tax_detail").itertuples():
+        h = hist.get(d.key)
+        if h is None:
+            continue
+        hroot = parse(h.body, h.content_type)
+        bills = len(hroot.find_all(lambda n: n.tag == "tr" and (n.attrs.get("class") or "").strip() == "regular"))
+        prints = {a.attrs["href"] for a in hroot.find_all(lambda n: n.tag == "a" and "href" in n.attrs) if "Print" in a.all_text()}
+        droot = parse(d.body, d.content_type)
+        foot_adv, combined = _footers(droot)
+        non = droot.first(lambda n: n.tag == "div" and "row" in n.classes and "nonadvalorem" in n.classes)
+        foot_non = None
+        if non is not None:
+            tf = non.first(lambda n: n.tag == "tfoot")
+            td = tf.first(lambda n: n.tag == "td" and "amount" in n.classes) if tf is not None else None
+            foot_non = money(td.all_text()) if td is not None else None
+        rows.append((d.key, h.capture_id, d.capture_id, bills, foot_adv, foot_non, combined, len(prints)))
+    return frame(rows, ["folio", "history_capture_id", "detail_capture_id", "bill_count", "ad_valorem_tax", "non_ad_valorem",
+                        "combined", "pdf_count"])

@@ -37,6 +37,7 @@ CASES = {
     "clerk_detail_pairs": B.clerk_detail_pairs,
     "tax_totals_check": B.tax_totals_check,
     "bill_payments": B.bill_payments,
+    "tax_record_upsert": B.tax_record_upsert,
 }
 
 # Jobs that also read the geocoded points.
