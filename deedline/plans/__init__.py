@@ -10,11 +10,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """The SQL statement that states the result of job ``name``, or ``None``."""
     f = resources.files(__name__).joinpath(f"{name}.sql")
     return f.read_text() if f.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

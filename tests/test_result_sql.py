@@ -8,9 +8,9 @@ from compare import diff
 from conftest import duck, store
 
 from deedline.catalog import JOBS
-from deedline.plans import reference_sql, reference_sql_names
+from deedline.plans import result_sql, result_sql_names
 
-NAMES = reference_sql_names()
+NAMES = result_sql_names()
 
 
 def test_every_statement_names_a_job():
@@ -22,6 +22,6 @@ def test_every_statement_names_a_job():
 def test_job_equals_its_statement(spark, name, folder):
     root = store(folder)
     got = JOBS[name](spark, root).toPandas()
-    want = duck(root).execute(reference_sql(name)).fetchdf()
+    want = duck(root).execute(result_sql(name)).fetchdf()
     report = diff(got, want)
     assert report == "", f"{name} on {folder}:\n{report}"
