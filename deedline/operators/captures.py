@@ -48,9 +48,12 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     """Exact copies of a delivery share their ``capture_id``; keep one row of each.
 
     The rows are hash-partitioned on ``capture_id`` into :func:`parse_parallelism`
-    partitions; the de-duplication then needs no further shuffle.
+    partitions; the de-duplication then needs no further shuffle. Copies are equal in
+    every column, so a plain ``distinct`` keeps one of each: it runs as a hash
+    aggregate without buffers (combined map-side too), where keeping "any row per id"
+    would sort the bodies.
     """
-    return captures.repartition(parse_parallelism(captures), "capture_id").dropDuplicates(["capture_id"])
+    return captures.repartition(parse_parallelism(captures), "capture_id").distinct()
 
 
 def latest_ids(captures: DataFrame, by: list[str] | tuple[str, ...] = ("kind", "key")) -> DataFrame:
@@ -64,7 +67,7 @@ def latest_per_key(captures: DataFrame, by: list[str] | tuple[str, ...] = ("kind
     """One row (with its body) per group: the latest capture, copies removed."""
     winners = latest_ids(captures, by)
     spread = captures.repartition(parse_parallelism(captures), "capture_id")
-    return spread.join(winners, "capture_id", "left_semi").dropDuplicates(["capture_id"])
+    return spread.join(winners, "capture_id", "left_semi").distinct()
 
 
 def latest_usable(captures: DataFrame, kind: str) -> DataFrame:
