@@ -374,10 +374,20 @@ def shred_pages(
 
     The result is hash-partitioned on ``capture_id`` (``cluster=True``): every later
     group or window keyed by the capture then runs without another shuffle.
+
+    The clustered table is sealed: its columns pass through one struct behind a
+    non-deterministic guard, so the optimizer cannot push a consumer's filter or column
+    choice below the shuffle. Every branch of a plan that reads the same node table
+    then has the same shuffle, which Spark runs once and reuses, so each page is parsed
+    once however many extractions read it.
     """
     src = captures.select("capture_id", "content_type", "body")
     nodes = src.mapInArrow(_shredder(tuple(scopes)), NODE_SCHEMA)
-    return nodes.repartition("capture_id") if cluster else nodes
+    if not cluster:
+        return nodes
+    clustered = nodes.repartition("capture_id")
+    sealed = F.when(F.spark_partition_id() >= 0, F.struct(*[F.col(f.name) for f in NODE_SCHEMA.fields]))
+    return clustered.select(sealed.alias("_node")).select("_node.*")
 
 
 # -- helpers over the node table ---------------------------------------------------
