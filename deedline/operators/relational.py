@@ -132,20 +132,51 @@ def until_failure(
     by: Iterable[str],
     order: list[str],
     tolerated: int = 10,
+    block: int = 65_536,
 ) -> DataFrame:
     """Rows of each run before it stops at the ``tolerated + 1``-th failure in a row.
 
-    A success resets the count. The streak id is the running count of successes; the
-    failures in a row are the running count within the streak; the run stops at the
-    first row where that count exceeds ``tolerated``.
+    A success resets the count. ``order[0]`` is the run's integer position (the id
+    tried); the other order columns break ties.
+
+    One worker may hold a large share of the log, so no window spans a whole run. The
+    rows are cut into blocks of ``block`` consecutive positions and the failures in a
+    row are counted by windows within each block. A table with one row per block then
+    carries the failure run across block boundaries. It is ordered per run but is
+    ``block`` times smaller than the log. The first stopping row of each run (one row
+    per run) is joined back to keep the rows before it.
     """
     by = list(by)
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flagged = log.withColumn("_ok", is_ok).withColumn("_streak", F.sum(F.col("_ok").cast("int")).over(w))
-    ws = Window.partitionBy(*by, "_streak").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = flagged.withColumn("_fails", F.sum((~F.col("_ok")).cast("int")).over(ws))
-    stopped = runs.withColumn("_stop", F.max((F.col("_fails") > tolerated).cast("int")).over(w))
-    return stopped.filter(F.col("_stop") == 0).drop("_ok", "_streak", "_fails", "_stop")
+    pos = order[0]
+    rows = log.withColumn("_ok", is_ok).withColumn("_blk", F.floor(F.col(pos) / F.lit(block)))
+    inb = Window.partitionBy(*by, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_streak", F.sum(F.col("_ok").cast("int")).over(inb))
+    run = Window.partitionBy(*by, "_blk", "_streak").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_fails", F.sum((~F.col("_ok")).cast("int")).over(run))
+
+    # Per block: rows, successes and the failures after its last success.
+    blocks = rows.groupBy(*by, "_blk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("_streak").alias("_oks"),
+        F.max_by("_fails", F.struct(*order)).alias("_tail"),
+    )
+    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = blocks.withColumn("_cum", F.sum("_n").over(upto))
+    last_ok = F.last(F.when(F.col("_oks") > 0, F.struct("_tail", "_cum")), ignorenulls=True).over(before)
+    prev_cum = F.coalesce(F.sum("_n").over(before), F.lit(0))
+    carry = F.coalesce(last_ok["_tail"], F.lit(0)) + prev_cum - F.coalesce(last_ok["_cum"], F.lit(0))
+    blocks = blocks.select(*by, "_blk", carry.alias("_carry"))
+
+    # A failure row's place in its run of failures, counting the runs carried in.
+    counted = rows.join(blocks, [*by, "_blk"])
+    in_run = F.col("_fails") + F.when(F.col("_streak") == 0, F.col("_carry")).otherwise(F.lit(0))
+    counted = counted.withColumn("_stop", ~F.col("_ok") & (in_run > F.lit(tolerated)))
+    stops = counted.filter("_stop").groupBy(*by).agg(F.min(F.struct(*order)).alias("_first_stop"))
+    kept = counted.join(stops, by, "left").filter(
+        F.col("_first_stop").isNull() | (F.struct(*order) < F.col("_first_stop"))
+    )
+    return kept.drop("_ok", "_blk", "_streak", "_fails", "_carry", "_stop", "_first_stop")
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
