@@ -132,12 +132,23 @@ def write_blobs(blobs: DataFrame, base: str) -> DataFrame:
     return upsert_records(with_digest, base, "object_key", ["written_at"])
 
 
+def _csv_writer(df: DataFrame):
+    """CSV with a header that writes values as they are (Spark trims outer spaces by
+    default)."""
+    return (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def export_csv(df: DataFrame, path: str, mark_empty: bool = True) -> int:
     """CSV with one header line. With no rows, an ``_EMPTY`` marker is written too.
 
     Returns the number of rows written.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    _csv_writer(df).csv(path)
     n = df.sparkSession.read.option("header", True).csv(path).count()
     if n == 0 and mark_empty:
         df.sparkSession.createDataFrame([("no rows",)], "value string").coalesce(1).write.mode("overwrite").text(
@@ -161,7 +172,7 @@ def export_years(records: DataFrame, path: str, years: Iterable[int] | None = No
     names = [r[0] for r in df.select(F.explode(F.map_keys("fields"))).distinct().orderBy(F.col("col")).collect()]
     cols = [F.col("fields").getItem(n).alias(n) for n in names]
     wide = df.select("filename", "year", *cols)
-    wide.write.mode("overwrite").partitionBy("year").option("header", True).option("compression", "gzip").csv(path)
+    _csv_writer(wide).partitionBy("year").option("compression", "gzip").csv(path)
     return names
 
 
