@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     "clerk_detail_pairs": official.clerk_detail_pairs,
     "official_record_ingest": official.official_record_ingest,
     "clerk_file_ingest": official.clerk_file_ingest,
+    "clerk_file_attributes": official.clerk_file_attributes,
     "json_window_backfill": official.json_window_backfill,
     "result_page_manifest": official.result_page_manifest,
     "document_links": official.document_links,

@@ -540,3 +540,35 @@ def result_links(pages: DataFrame) -> DataFrame:
         "doc_id", query_param("absolute", "id")
     )
 
+
+
+def page_attributes(nodes: DataFrame, inputs: tuple[str, ...] = (), form_action: bool = True) -> DataFrame:
+    """First value per page of each named ``input`` (matched by id, else by name) and
+    the first form's ``action``: ``capture_id, name, value`` (``name`` is ``form.action``
+    for the action)."""
+    attrs = F.col("attrs")
+    name = F.coalesce(attrs["id"], attrs["name"])
+    found = nodes.filter((F.col("tag") == "input") & name.isin(list(inputs))).select(
+        "capture_id", "node_id", name.alias("name"), attrs["value"].alias("value")
+    )
+    if form_action:
+        forms = nodes.filter((F.col("tag") == "form") & attrs["action"].isNotNull()).select(
+            "capture_id", "node_id", F.lit("form.action").alias("name"), attrs["action"].alias("value")
+        )
+        found = found.unionByName(forms)
+    first = found.groupBy("capture_id", "name").agg(F.min_by("value", "node_id").alias("value"))
+    return first
+
+
+def clerk_file_attributes(captures: DataFrame) -> DataFrame:
+    """File number, form action and its ``QS`` session token of each key's latest usable
+    clerk file-number page."""
+    pages = latest_per_key(usable(captures, "clerk_file"))
+    nodes = shred_pages(pages, [Scope("input", "input"), Scope("form", "form")])
+    found = page_attributes(nodes, ("hfCfn",))
+    wide = found.groupBy("capture_id").agg(
+        F.max(F.when(F.col("name") == "hfCfn", F.col("value"))).alias("cfn"),
+        F.max(F.when(F.col("name") == "form.action", F.col("value"))).alias("form_action"),
+    )
+    out = pages.select("capture_id", "key").join(wide, "capture_id", "left")
+    return out.select("key", "capture_id", "cfn", "form_action", query_param("form_action", "QS").alias("qs_token"))

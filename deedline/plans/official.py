@@ -66,6 +66,12 @@ def clerk_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     return O.clerk_file_pages(_captures(spark, root))
 
 
+def clerk_file_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """File number, form action and session token of each clerk file-number page: what
+    a follow-up request for the record's details needs."""
+    return O.clerk_file_attributes(_captures(spark, root))
+
+
 def ingest_clerk_files(spark: SparkSession, root: str, store: str, out: str) -> DataFrame:
     """Insert records with unseen file numbers into ``store`` and write the ledger of
     finished ``year:seq`` keys (records and no-record pages) under ``out``."""

@@ -812,3 +812,18 @@ def tax_record_upsert(captures):
         rows.append((d.key, h.capture_id, d.capture_id, bills, foot_adv, foot_non, combined, len(prints)))
     return frame(rows, ["folio", "history_capture_id", "detail_capture_id", "bill_count", "ad_valorem_tax", "non_ad_valorem",
                         "combined", "pdf_count"])
+
+
+def clerk_file_attributes(captures):
+    rows = []
+    for r in latest_usable(captures, "clerk_file").itertuples():
+        root = parse(r.body, r.content_type)
+        inp = root.first(lambda n: n.tag == "input" and (n.attrs.get("id") or n.attrs.get("name")) == "hfCfn")
+        form = root.first(lambda n: n.tag == "form" and "action" in n.attrs)
+        action = form.attrs["action"] if form is not None else None
+        qs = None
+        if action is not None and "?" in action:
+            m = re.search(r"[?&]QS=([^&#]*)", "?" + action.split("?", 1)[1])
+            qs = m.group(1) if m else None
+        rows.append((r.key, r.capture_id, inp.attrs.get("value") if inp is not None else None, action, qs))
+    return frame(rows, ["key", "capture_id", "cfn", "form_action", "qs_token"])

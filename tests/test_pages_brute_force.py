@@ -38,6 +38,7 @@ CASES = {
     "tax_totals_check": B.tax_totals_check,
     "bill_payments": B.bill_payments,
     "tax_record_upsert": B.tax_record_upsert,
+    "clerk_file_attributes": B.clerk_file_attributes,
 }
 
 # Jobs that also read the geocoded points.
