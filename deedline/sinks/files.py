@@ -120,6 +120,21 @@ def upsert_records(
     return spark.read.parquet(f"{base}/v={target}")
 
 
+def write_batch(rows: DataFrame, base: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``base/batch=<id>``.
+
+    The folder is overwritten, so a replayed batch replaces its own rows and nothing
+    else; the cost of a batch is the size of the batch, not of the store.
+    """
+    rows.write.mode("overwrite").parquet(f"{base}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
+    """All batch folders of a store written by :func:`write_batch` (``batch_id`` column)."""
+    df = _read_or_none(spark, base)
+    return None if df is None else df.withColumnRenamed("batch", "batch_id")
+
+
 def write_blobs(blobs: DataFrame, base: str) -> DataFrame:
     """Store attachments under their object keys; the same key overwrites.
 
