@@ -76,6 +76,7 @@ JOBS: dict[str, Job] = {
     "result_page_manifest": official.result_page_manifest,
     "document_links": official.document_links,
     "document_page_manifest": official.document_page_manifest,
+    "document_download_plan": official.document_download_plan,
     "top_per_search": official.top_per_search,
     "bundle_pages": official.bundle_pages,
     "embedded_documents": official.embedded_documents,

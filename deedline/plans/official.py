@@ -121,6 +121,27 @@ def document_links(spark: SparkSession, root: str) -> DataFrame:
     return O.link_documents(_captures(spark, root))
 
 
+def document_download_plan(
+    spark: SparkSession, root: str, template: str = "https://clerk.{county}.example/Document/{id}"
+) -> DataFrame:
+    """PDFs still to download: every document the JSON searches found, per county,
+    whose PDF is not stored yet (no status-200 capture that starts with ``%PDF``),
+    with its request URL."""
+    from deedline.operators.classify import asset_outcomes
+
+    caps = _captures(spark, root)
+    hits = O.search_hits(caps, latest=False).select("county", F.col("hit.DocumentId").alias("document_id"))
+    hits = hits.filter(F.col("document_id").isNotNull()).distinct()
+    stored = asset_outcomes(of_kind(caps, "document_pdf")).filter(F.col("outcome") == "stored").select(
+        F.col("key").alias("document_id")
+    )
+    pending = hits.join(stored, "document_id", "left_anti")
+    head, _, tail = template.partition("{id}")
+    county_head, _, county_tail = head.partition("{county}")
+    url = F.concat(F.lit(county_head), F.col("county"), F.lit(county_tail), F.col("document_id"), F.lit(tail))
+    return pending.select("county", "document_id", url.alias("url"))
+
+
 def document_page_manifest(spark: SparkSession, root: str, base: int = 0) -> DataFrame:
     """One work item per page image of each document."""
     docs = O.document_page_counts(_captures(spark, root))
