@@ -29,7 +29,10 @@ def shred_pages(spark: SparkSession, root: str) -> DataFrame:
     ``attrs`` is rendered as JSON and ``path`` lists the ancestor tags from the root, so
     the table can be compared and exported as plain rows.
     """
-    nodes = shred(html_captures(Tables(spark, root).captures))
+    # The node table is the result: no later step groups it, so the shuffle that tells
+    # Spark it is clustered by capture is left out (each page's nodes already sit in
+    # one partition, the one its body was shuffled to).
+    nodes = shred(html_captures(Tables(spark, root).captures), cluster=False)
     return nodes.select(
         "capture_id",
         "node_id",
