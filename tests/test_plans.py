@@ -43,3 +43,27 @@ def test_results_do_not_depend_on_partitioning(spark, name):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for other in results[1:]:
         assert diff(other, results[0]) == ""
+
+
+def test_latest_capture_per_key_combines_map_side(spark):
+    from deedline.operators.captures import latest_ids
+
+    caps = spark.read.parquet(f"{store('sf0.01')}/captures.parquet")
+    plan = _plan(latest_ids(caps.filter("kind = 'tax_detail'")))
+    # A key with a large share of the rows is reduced before the shuffle.
+    assert "partial_max" in plan
+    assert plan.index("Exchange") < plan.index("partial_max")
+
+
+def test_run_until_failure_windows_are_per_block(spark):
+    plan = _plan(JOBS["until_failure"](spark, store("sf0.01")))
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    assert windows and all("_blk" in line for line in windows if "_streak" in line or "_fails" in line)
+
+
+def test_pages_are_parsed_once_per_job(spark):
+    for name in ("parcel_record_build", "tax_totals_check", "latest_bills", "clerk_detail_pairs"):
+        df = JOBS[name](spark, store("sf0.01"))
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        assert final.count("MapInArrow") == 1, name
