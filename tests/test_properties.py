@@ -79,3 +79,25 @@ def test_pairs_within_equal_brute_force(spark):
                 if 2 * EARTH_RADIUS_FT * math.asin(min(1.0, math.sqrt(h))) <= distance:
                     want.add((a, b))
         assert got == want, distance
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.integers(0, 120), st.integers(1, 25), st.integers(1, 9))
+def test_batches_are_contiguous_and_balanced(spark, n_rows, n_batches, partitions):
+    from deedline.operators.relational import balanced_batches
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        df = spark.createDataFrame([(f"u{i:04d}",) for i in range(n_rows)], "url string")
+        got = sorted((r.url, r.batch) for r in balanced_batches(df, n_batches, ["url"]).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [u for u, _ in got] == [f"u{i:04d}" for i in range(n_rows)]
+    batches = [b for _, b in got]
+    assert batches == sorted(batches)
+    sizes = [batches.count(b) for b in sorted(set(batches))]
+    assert sizes == sorted(sizes, reverse=True)
+    assert not sizes or max(sizes) - min(sizes) <= 1
+    assert set(batches) <= set(range(1, n_batches + 1))
+    assert len(set(batches)) == min(n_rows, n_batches)
