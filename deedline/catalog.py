@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "non_ad_valorem_lines": tax.non_ad_valorem_lines,
     "tax_owner_details": tax.tax_owner_details,
     "tax_totals_check": tax.tax_totals_check,
+    "district_tax_totals": tax.district_tax_totals,
     "bill_payments": tax.bill_payments,
     "latest_bills": tax.latest_bills,
     "tax_record_upsert": tax.tax_record_upsert,

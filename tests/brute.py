@@ -827,3 +827,18 @@ def clerk_file_attributes(captures):
             qs = m.group(1) if m else None
         rows.append((r.key, r.capture_id, inp.attrs.get("value") if inp is not None else None, action, qs))
     return frame(rows, ["key", "capture_id", "cfn", "form_action", "qs_token"])
+
+
+def district_tax_totals(captures):
+    lines = ad_valorem_lines(captures)
+    rows = []
+    for (folio, district), g in lines.groupby(["folio", "district"], dropna=False):
+        mill = [m for m in g["millage"] if m is not None]
+        taxes = [t for t in g["tax"] if t is not None]
+        comp = [(t * m / 1000).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+                for t, m in zip(g["taxable"], g["millage"]) if t is not None and m is not None]
+        page_tax = sum(taxes, Decimal("0")) if taxes else None
+        computed = sum(comp, Decimal("0")) if comp else None
+        rows.append((folio, None if district != district else district, len(g), sum(mill, Decimal("0")) if mill else None,
+                     page_tax, computed, None if page_tax is None or computed is None else page_tax == computed))
+    return frame(rows, ["folio", "district", "lines", "millage", "page_tax", "computed_tax", "matches"])

@@ -39,6 +39,7 @@ CASES = {
     "bill_payments": B.bill_payments,
     "tax_record_upsert": B.tax_record_upsert,
     "clerk_file_attributes": B.clerk_file_attributes,
+    "district_tax_totals": B.district_tax_totals,
 }
 
 # Jobs that also read the geocoded points.
