@@ -51,13 +51,11 @@ def read_manifest(spark: SparkSession, path: str, column: str | int | None = Non
     that field (0-based) is returned as ``value``, without the header line's value.
     """
     reader = spark.read.option("ignoreLeadingWhiteSpace", True).option("inferSchema", False)
-    if isinstance(column, int):
-        raw = reader.option("header", False).csv(path)
-        field = raw.columns[column]
-        first = raw.limit(1).select(F.col(field).alias("header_value"))
-        body = raw.select(F.col(field).alias("value"))
-        return body.join(F.broadcast(first), body["value"] == first["header_value"], "left_anti")
     df = reader.option("header", True).csv(path)
+    if isinstance(column, int):
+        # The header line of every file is skipped by the reader, however many files
+        # the path names; the field is then taken by position.
+        return df.select(df[df.columns[column]].alias("value"))
     return df if column is None else df.select(column)
 
 

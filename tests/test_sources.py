@@ -49,6 +49,11 @@ def test_manifest_by_header_and_by_position(spark):
     assert by_name == ["https://x.example/a.jpg", "https://x.example/b.jpg"]
     by_pos = sorted(r.value for r in read_manifest(spark, f"{d}/manifest.csv", 1).collect())
     assert by_pos == ["https://x.example/a.jpg", "https://x.example/b.jpg"]
+    # A second manifest file: its header line must not show up as a value either.
+    with open(f"{d}/manifest2.csv", "w") as f:
+        f.write("name,url\nc.jpg,https://x.example/c.jpg\n")
+    both = sorted(r.value for r in read_manifest(spark, f"{d}/*.csv", 1).collect())
+    assert both == ["https://x.example/a.jpg", "https://x.example/b.jpg", "https://x.example/c.jpg"]
 
 
 def test_json_records_file(spark):
