@@ -35,19 +35,20 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only a local-mode session without
-    the setting (tests, a laptop) gets a fresh folder of its own.
+    It is the folder named by ``spark.checkpoint.dir``. A local session without that
+    setting (tests, a laptop) gets a fresh temporary folder, once per session; a cluster
+    without it is an error, because executors cannot share a machine-local folder.
     """
+    context = spark.sparkContext
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
-        spark.sparkContext.setCheckpointDir(value)
-        return value
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    value = tempfile.mkdtemp(prefix="deedline-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(value)
+        return value.rstrip("/")
+    if context.getCheckpointDir() is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="deedline-ckpt-"))
+    return context.getCheckpointDir().rstrip("/")
