@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedline.llm.rows import map_rows
+from deedline.llm.rows import ddl, map_rows
 
 #: Words that must agree in a row; a shorter item must occur whole.
 WINDOW_WORDS = 13
@@ -75,7 +75,7 @@ def _runs(hit: np.ndarray) -> list[dict]:
     return [{"start": a, "length": b - a} for a, b in zip(edge[::2].tolist(), edge[1::2].tolist())]
 
 
-def search_shard(tests: TestSuffixes, docs: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
+def search_shard(tests: TestSuffixes, docs: list[tuple[tuple, np.ndarray]]) -> Iterator[tuple]:
     """Words, matched spans and matched items of each document of one shard."""
     ends = np.cumsum([len(numbers) + 1 for _, numbers in docs])
     shard = np.concatenate([part for _, numbers in docs for part in (numbers, _GAP)])
@@ -88,9 +88,9 @@ def search_shard(tests: TestSuffixes, docs: list[tuple[int, np.ndarray]]) -> Ite
         for pair in np.unique(owner * len(names) + windows).tolist():
             items.setdefault(pair // len(names), set()).update(names[pair % len(names)])
     covered = np.cumsum(hit) > 0
-    for k, (doc_id, numbers) in enumerate(docs):
+    for k, (carried, numbers) in enumerate(docs):
         end = int(ends[k]) - 1
-        yield doc_id, len(numbers), _runs(covered[end - len(numbers):end]) if k in items else [], sorted(items.get(k, ()))
+        yield *carried, len(numbers), _runs(covered[end - len(numbers):end]) if k in items else [], sorted(items.get(k, ()))
 
 
 _GAP = np.zeros(1, np.int64)
@@ -100,9 +100,9 @@ def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
     width: int = WINDOW_WORDS,
-    id_column: str = "doc_id",
     text_column: str = "text",
     item_column: str = "item_id",
+    carry: tuple[str, ...] = ("doc_id",),
 ) -> DataFrame:
     """The benchmark passages in each whole document: one row per input row.
 
@@ -113,7 +113,8 @@ def find_passages(
     so the documents are never shuffled unless there are several blocks.
 
     Null and empty texts match nothing, and items without words are ignored. Repeated
-    documents or items give equal results; other columns are ignored.
+    documents or items give equal results. The columns in ``carry`` come first; with several
+    blocks they must tell the rows apart.
     """
     items = benchmark.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).alias("passage")).where("item is not null")
     size = F.sum(F.octet_length("passage"))
@@ -121,25 +122,24 @@ def find_passages(
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect()
-        one = _search(docs.select(id_column, text_column), TestSuffixes([tuple(r) for r in part], width), id_column)
+        one = _search(docs.select(text_column, *carry), TestSuffixes([tuple(r) for r in part], width), ddl(docs, carry) + MATCHES)
         found = one if found is None else found.unionByName(one)
-    return found if blocks == 1 else _merge(found, id_column)
+    return found if blocks == 1 else _merge(found, carry)
 
 
-def _search(docs: DataFrame, tests: TestSuffixes, id_column: str) -> DataFrame:
+def _search(docs: DataFrame, tests: TestSuffixes, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tests)
-    schema = f"{id_column} long, {MATCHES}"
 
     def start() -> Callable[..., list[tuple]]:
         known = shared.value.number.get
-        shard: list[tuple[int, np.ndarray]] = []
+        shard: list[tuple[tuple, np.ndarray]] = []
         held = 0
 
-        def one(doc_id: int | None, text: str | None, last: bool = False) -> list[tuple]:
+        def one(text: str | None, *carried: object, last: bool = False) -> list[tuple]:
             nonlocal held
             if not last:
                 words = words_of(text)
-                shard.append((doc_id, np.array([known(w, 0) for w in words], np.int64)))
+                shard.append((carried, np.array([known(w, 0) for w in words], np.int64)))
                 held += len(words) + 1
             if not shard or held < SHARD_WORDS and not last:
                 return []
@@ -153,17 +153,17 @@ def _search(docs: DataFrame, tests: TestSuffixes, id_column: str) -> DataFrame:
     return map_rows(docs, start, schema, flush=True)
 
 
-def _merge(found: DataFrame, id_column: str) -> DataFrame:
+def _merge(found: DataFrame, carry: tuple[str, ...]) -> DataFrame:
     """The results of several benchmark blocks together."""
 
     def start() -> Callable[..., list[tuple]]:
-        def one(doc_id: int | None, n_words: int, spans: list[dict], items: list[str]) -> list[tuple]:
+        def one(n_words: int, spans: list[dict], items: list[str], *carried: object) -> list[tuple]:
             hit = np.zeros(n_words, bool)
             for s in spans:
                 hit[s["start"]:s["start"] + s["length"]] = True
-            return [(doc_id, n_words, _runs(hit), sorted(set(items)))]
+            return [(*carried, n_words, _runs(hit), sorted(set(items)))]
 
         return one
 
-    together = found.groupBy(id_column).agg(F.first("n_words"), F.flatten(F.collect_list("spans")), F.flatten(F.collect_list("items")))
-    return map_rows(together, start, f"{id_column} long, {MATCHES}")
+    merged = [F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")]
+    return map_rows(found.groupBy(*carry).agg(*merged).select("n_words", "spans", "items", *carry), start, ddl(found, carry) + MATCHES)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from deedline.llm.rows import map_rows
+from deedline.llm.rows import ddl, map_rows
 
 #: Least and greatest zstandard ratio of acceptable text by its length in bytes. Between
 #: the lengths the limits run straight over the logarithm of the length.
@@ -74,7 +74,7 @@ def _measure() -> Callable:
     compress = ZstdCompressor(level=3).compress
     chunk_low, chunk_high = limits(CHUNK_BYTES)
 
-    def one(doc_id: int, text: str | None) -> list[tuple]:
+    def one(text: str | None, *carried: object) -> list[tuple]:
         data = (text or "").encode()
         words = data.split()
         lines = [line for line in data.split(b"\n") if line.strip()] if b"\n" in data else []
@@ -83,7 +83,7 @@ def _measure() -> Callable:
         ratio = len(compress(data)) / len(data) if data else None
         outside = sum(not chunk_low <= len(compress(c)) / CHUNK_BYTES <= chunk_high for c in chunks)
         return [(
-            doc_id,
+            *carried,
             len(words),
             len(data.translate(None, _SPACES + _CONTINUATION)),
             len(data) - len(data.translate(None, _SYMBOLS)),
@@ -98,7 +98,7 @@ def _measure() -> Callable:
     return one
 
 
-def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def text_statistics(docs: DataFrame, text_column: str = "text", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Word counts, repetition and zstandard ratios of each whole text, one row per input row.
 
     A word is a run of characters other than ASCII white space; ``word_chars`` counts their
@@ -107,6 +107,6 @@ def text_statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str
     twice or more. The ratio is compressed by original bytes, of the whole text and of its
     full chunks of 2,048 bytes; ``compression_ok`` says that the first lies in the band of the
     text's length and at most a third of the chunks lie outside theirs. A null or empty text
-    has no words, a null ratio and is not ok.
+    has no words, a null ratio and is not ok. The columns in ``carry`` come first.
     """
-    return map_rows(docs.select(id_column, text_column), _measure, f"{id_column} long, {STATISTICS}")
+    return map_rows(docs.select(text_column, *carry), _measure, ddl(docs, carry) + STATISTICS)

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedline.llm import contamination, language, packing, quality, tokenfiles, toxicity
+from deedline.llm import contamination, language, neardup, ngrams, packing, passages, quality, repeats, tokenfiles, toxicity
 from deedline.llm.tokens import vocabulary_path
 from deedline.session import checkpoint_dir
 
@@ -80,3 +80,32 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
     tokenfiles.write_token_files(_table(spark, root, "documents"), folder, vocabulary_path())
     return tokenfiles.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles; the first of each is kept."""
+    groups = neardup.near_duplicate_groups(_table(spark, root, "documents"), width=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that occur earlier."""
+    cleaned = repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"])
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document, word by word."""
+    return ngrams.score_documents(_table(spark, root, "documents"))
+
+
+def fuzzy_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one, small edits allowed."""
+    return passages.fuzzy_passages(_table(spark, root, "documents"))

@@ -41,3 +41,8 @@ def map_rows(rows: DataFrame, start: Callable[[], Callable[..., list[tuple]]], s
 def arrow_rows(rows: list[tuple], fields: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type, from_pandas=True) for c, f in zip(columns, fields)], schema=fields)
+
+
+def ddl(rows: DataFrame, columns: tuple[str, ...]) -> str:
+    """The schema of some columns, to be followed by others."""
+    return "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in columns)
