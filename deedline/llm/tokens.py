@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
@@ -27,7 +28,6 @@ _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _LATIN = re.compile("[\x00-\u024f]*")
-_SENTENCE_END = re.compile(r"[.!?]['\")\]]*$|\n")
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -42,7 +42,7 @@ class TokenEncoder:
     and learned again. It has no influence on the ids.
     """
 
-    def __init__(self, path: str, max_pieces: int = 600_000):
+    def __init__(self, path: str, max_pieces: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -67,11 +67,21 @@ class TokenEncoder:
     def _word(self, word: str) -> list[int]:
         ids = self.words.get(word)
         if ids is None:
-            spelled = word.encode().decode("latin-1").translate(self.spelled)
+            bare = word[1:]
+            if word[0] == " " and bare.isascii() and bare.isalnum():
+                spelled = "\u0120" + bare
+            else:
+                spelled = word.encode().decode("latin-1").translate(self.spelled)
             ids = self.words[word] = [t.id for t in self.model.tokenize(spelled)]
         return ids
 
     def _piece(self, text: str) -> list[int]:
+        if text[:1] == " ":  # mostly a word, or one with a mark at its end
+            bare = text[1:]
+            if bare.isalpha() and (bare.isascii() or _LATIN.fullmatch(bare)):
+                return self._word(text)
+            if bare[:-1].isalpha() and bare[-1] in ".,;:!?" and (bare.isascii() or _LATIN.fullmatch(bare)):
+                return self._word(text[:-1]) + self._word(bare[-1])
         if _LATIN.fullmatch(text):
             return [i for word in _WORD.findall(text) for i in self._word(word)]
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -81,7 +91,7 @@ class TokenEncoder:
         texts = [p[0] if type(p) is tuple else " " + p for p in new]
         found = [self._piece(t) for t in texts]
         first, last = len(self.known), len(self.known) + len(new)
-        flat = np.array([i for ids in found for i in ids], np.uint32)
+        flat = np.array(list(chain.from_iterable(found)), np.uint32)
         length = np.array([len(ids) for ids in found], np.int64)
         while last > len(self.offset):
             self.offset, self.length, self.closes = (np.concatenate([a, np.zeros_like(a)]) for a in (self.offset, self.length, self.closes))
@@ -90,7 +100,7 @@ class TokenEncoder:
         self.flat[self.used:self.used + len(flat)] = flat
         self.length[first:last] = length
         self.offset[first:last] = self.used + np.cumsum(length) - length
-        self.closes[first:last] = [_SENTENCE_END.search(t) is not None for t in texts]
+        self.closes[first:last] = [t[-1:] in (".", "!", "?") or "\n" in t for t in texts]
         self.used += len(flat)
         self.known.update(zip(new, range(first, last)))
 
