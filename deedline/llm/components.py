@@ -17,7 +17,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
-    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -25,8 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", "m"), F.struct(F.col("b").alias("a"), "m"))).alias("x"))
         links = small.select("x.a", F.col("x.m").alias("b")).where("a <> b").distinct().checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if now == before:
+        ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+        open_ends = ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.min("end.up").alias("low")).where("up > 1 or up = 1 and low = 0")
+        if open_ends.isEmpty():
             stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return stars.unionByName(stars.select(F.col("component").alias("node"), "component").distinct())
-        before = now

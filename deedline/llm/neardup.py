@@ -20,8 +20,10 @@ PERMUTATIONS = 40
 #: Signature values that must agree for two documents to be compared. With 20 bands of
 #: four, one pair in 2.6 million at a similarity of 0.85 is missed, and one in 40,000 at 0.8.
 BAND_VALUES = 4
-#: Documents of each bucket that the others are compared with, round by round.
-HUBS = (3, 6, 12, 24)
+#: Documents of each bucket that the others are compared with, in the first round and later.
+HUBS = (3, 24)
+#: In a bucket with so few documents left, each is compared with all other components.
+SMALL_BUCKET = 32
 
 _FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -68,9 +70,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     is linked with nothing.
 
     Documents with equal shingle sets are one from the start. The others are compared if a
-    band of their min-max signatures agrees, on their whole shingle sets. In a bucket, all
-    are compared with a few hubs at a time, and only across components that are still
-    apart, until every pair is linked, apart by comparison, or connected through others. A
+    band of their min-max signatures agrees, on their whole shingle sets. In a large
+    bucket all are compared with a few hubs at a time, and only across components that are
+    still apart, until every pair is linked, apart by comparison, or connected through others. A
     large group of copies so costs a few comparisons for each copy, not all pairs.
     """
     spark = docs.sparkSession
@@ -87,34 +89,30 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
         return lambda doc_id, text: [(doc_id, shingles(text, width).tobytes())]
 
     sets = map_rows(docs.join(wanted, "id", "left_semi"), whole_set, "id long, hashes binary").checkpoint()
-    links, groups, tested, turn = None, None, None, 0
+    member = F.struct("id", "n", "part")
+    links, groups, turn = None, None, 0
     while True:
         placed = members.withColumn("part", F.col("id"))
         if groups is not None:
             placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-        seeds = range(100 * turn, 100 * turn + HUBS[min(turn, len(HUBS) - 1)])
-        member = F.struct("id", "n", "part")
-        hubs = placed.groupBy("bucket").agg(
-            F.min("part").alias("low"), F.max("part").alias("high"), F.array(*(F.min_by(member, F.xxhash64("id", F.lit(s))) for s in seeds)).alias("hubs")
-        )
-        hubs = hubs.where("low <> high").select("bucket", F.explode(F.array_distinct("hubs")).alias("hub")).checkpoint()
+        chosen = F.array_distinct(F.array(*(F.min_by(member, F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(HUBS[min(turn, 1)]))))
+        buckets = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size"), chosen.alias("hubs"))
+        buckets = buckets.where("low <> high").checkpoint()
+        limit = SMALL_BUCKET if turn else HUBS[0] + 1
+        hubs = buckets.where(F.col("size") > limit).select("bucket", F.explode("hubs").alias("hub"))
+        everyone = placed.join(buckets.where(F.col("size") <= limit).select("bucket"), "bucket").select("bucket", member.alias("hub"))
         near = (F.col("part") != F.col("hub.part")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-        pairs = placed.join(hubs, "bucket").where(near).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        if hubs.isEmpty():
-            break
+        pairs = placed.join(hubs.unionByName(everyone), "bucket").where(near).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("first")), "a").join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("second")), "b")
         found = map_rows(both.select("a", "b", "first", "second"), _similar(percent), "a long, b long").checkpoint()
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
+        links = found if groups is None else found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
         groups = connected_components(links)
-        open_buckets = hubs.select("bucket").distinct()
-        members = members.join(open_buckets, "bucket", "left_semi").join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti").checkpoint()
+        large = buckets.where(F.col("size") > limit).select("bucket")
+        if large.isEmpty():
+            break
+        members = members.join(large, "bucket", "left_semi").join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti").checkpoint()
         turn += 1
     first = alike.select("set_id", F.col("id").alias("node"))
-    named = first if groups is None else first.join(groups, "node", "left")
-    named = named.select("set_id", F.coalesce("component", "node").alias("component") if groups is not None else F.col("node").alias("component"))
+    named = first.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     out = signed.select("id", "n", "set_id").join(named, "set_id", "left")
     return out.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
