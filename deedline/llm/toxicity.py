@@ -65,7 +65,7 @@ class FactorizationMachine:
         return score
 
 
-def train(x: np.ndarray, y: np.ndarray, factors: int = FACTORS, passes: int = 12, batch: int = 256, rate: float = 0.02, decay: float = 1e-4) -> tuple[float, np.ndarray, np.ndarray]:
+def train(x: np.ndarray, y: np.ndarray, factors: int = FACTORS, steps: int = 1000, batch: int = 256, rate: float = 0.02, decay: float = 1e-4) -> tuple[float, np.ndarray, np.ndarray]:
     """Bias, weights and factors that minimise the log loss, by Adam over shuffled batches."""
     random = np.random.default_rng(7)
     rows, terms = x.shape
@@ -74,7 +74,7 @@ def train(x: np.ndarray, y: np.ndarray, factors: int = FACTORS, passes: int = 12
     bias = float(np.log(positive / (1 - positive)))
     first, second = np.zeros_like(values), np.zeros_like(values)
     step = 0
-    for _ in range(passes):
+    while rows and step < steps:
         order = random.permutation(rows)
         for at in range(0, rows, batch):
             part, want = x[order[at:at + batch]].astype(np.float64), y[order[at:at + batch]]
