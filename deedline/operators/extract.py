@@ -63,7 +63,7 @@ def grid_rows(nodes: DataFrame, align: str = "cell") -> DataFrame:
 
     ``nodes`` holds the nodes of the tables to read, each table being the scope root
     (``scope_root``). Headers are the ``th`` texts of ``thead`` in order; each ``tbody``
-    row that has cells is a body row, numbered from 1. Cell ``i`` goes under header
+    row is a body row, numbered from 1, even one without cells. Cell ``i`` goes under header
     ``i``; cells past the last header are dropped and missing cells are NULL; an empty
     cell is ''. Texts are squashed. ``align="text"`` instead zips the row's non-blank
     texts, which shifts columns when a cell is empty or has two texts.
@@ -81,13 +81,19 @@ def grid_rows(nodes: DataFrame, align: str = "cell") -> DataFrame:
         squash(F.col("text")).alias("cell"),
         nonblank_texts("texts").alias("cell_texts"),
     )
-    rows = cells.groupBy("capture_id", "table_id", "section", "row_id").agg(
-        F.sort_array(F.collect_list(F.struct("cell_id", "cell_tag", "cell", "cell_texts"))).alias("cells")
+    own = ["capture_id", "table_id", "section", "row_id"]
+    cells = cells.select(*own, F.struct("cell_id", "cell_tag", "cell", "cell_texts").alias("cell"))
+    empty = nodes.filter(F.col("tag") == "tr").select(
+        "capture_id",
+        F.col("scope_root").alias("table_id"),
+        nearest(F.col("ancestors"), tag_in(("thead", "tbody", "tfoot")))["tag"].alias("section"),
+        F.col("node_id").alias("row_id"),
     )
+    rows = cells.unionByName(empty, allowMissingColumns=True).groupBy(*own).agg(F.sort_array(F.collect_list("cell")).alias("cells"))
     tables = rows.groupBy("capture_id", "table_id").agg(
         F.sort_array(F.collect_list(F.when(F.col("section") == "thead", F.struct("row_id", "cells")))).alias("head"),
         F.sort_array(
-            F.collect_list(F.when((F.col("section") == "tbody") & (F.size("cells") > 0), F.struct("row_id", "cells")))
+            F.collect_list(F.when(F.col("section") == "tbody", F.struct("row_id", "cells")))
         ).alias("body"),
     )
     headers = F.flatten(
@@ -149,7 +155,7 @@ def last_entry_map(entries: Column | str, key: str = "k", value: str = "v") -> C
     arr = F.col(entries) if isinstance(entries, str) else entries
     kept = F.filter(
         arr,
-        lambda e, i: ~F.exists(F.slice(arr, i + 2, 1_000_000), lambda x: x[key] == e[key]),
+        lambda e, i: ~F.exists(F.slice(arr, i + 2, F.size(arr)), lambda x: x[key] == e[key]),
     )
     return F.map_from_entries(F.transform(kept, lambda e: F.struct(e[key].alias("key"), e[value].alias("value"))))
 

@@ -194,17 +194,18 @@ def strict_base64(c: Column) -> Column:
 def embedded_documents(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Base64 PDFs of JSON responses decoded into blobs with object keys.
 
-    Returns ``(blobs, rejects)``: blobs have ``capture_id, object_key, content, size,
+    Returns ``(blobs, rejects)``: blobs have ``capture_id, fetched_at, object_key, content, size,
     sha256``; rejects are the captures whose ``d`` is missing or not valid base64.
     """
     pdfs = distinct_captures(of_kind(captures, "pdf_json").filter(F.col("status") == 200))
-    j = parsed_json(pdfs.select("capture_id", "county", "key", "body"), PDF_JSON)
+    j = parsed_json(pdfs.select("capture_id", "county", "key", "fetched_at", "body"), PDF_JSON)
     d = F.col("j.d")
     ok = d.isNotNull() & strict_base64(d)
     year = F.substring_index("key", ":", 1)
     seq = F.substring_index("key", ":", -1)
     blobs = j.filter(ok).select(
         "capture_id",
+        "fetched_at",
         F.concat_ws("/", "county", year, F.concat(year, F.lit("-"), seq, F.lit(".pdf"))).alias("object_key"),
         F.try_to_binary(F.regexp_replace(d, r"\s", ""), F.lit("base64")).alias("content"),
     ).filter(F.col("content").isNotNull())
@@ -494,7 +495,7 @@ def search_result_rows(pages: DataFrame) -> DataFrame:
     )
     agg_exprs = [
         F.min_by(
-            squash(F.substring(F.col("t"), len(label) + 1, 1_000_000)),
+            squash(F.substring(F.col("t"), F.lit(len(label) + 1), F.length("t"))),
             F.when(F.col("t").startswith(label), F.col("node_id")),
         ).alias(name)
         for label, name in SEARCH_LABELS.items()

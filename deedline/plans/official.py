@@ -172,7 +172,7 @@ def embedded_documents(spark: SparkSession, root: str) -> DataFrame:
 def store_embedded_documents(spark: SparkSession, root: str, blob_store: str, out: str) -> DataFrame:
     """Write the decoded PDFs under their object keys (same key overwrites) and the rejects."""
     blobs, rejects = O.embedded_documents(_captures(spark, root))
-    stored = write_blobs(blobs.select("object_key", "content", "capture_id", "size"), blob_store)
+    stored = write_blobs(blobs.select("object_key", "content", "capture_id", "fetched_at", "size"), blob_store)
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     return stored
 

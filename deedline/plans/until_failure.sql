@@ -1,6 +1,6 @@
 -- Rows of each worker's scan (seq order, ties by logged_at) before the 11th failure in a row.
 WITH flagged AS (
-    SELECT *, lower(trim(status)) = 'ok' AS ok FROM worker_log
+    SELECT DISTINCT *, lower(trim(status)) = 'ok' AS ok FROM worker_log
 ), streaks AS (
     SELECT *, sum(CASE WHEN ok THEN 1 ELSE 0 END) OVER (
         PARTITION BY county, worker ORDER BY seq, logged_at ROWS UNBOUNDED PRECEDING) AS streak

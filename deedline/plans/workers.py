@@ -16,7 +16,7 @@ def status_consensus(spark: SparkSession, root: str) -> DataFrame:
 
 def until_failure(spark: SparkSession, root: str, tolerated: int = 10) -> DataFrame:
     """Rows of each worker's scan before it stops after more than ``tolerated`` failures in a row."""
-    log = Tables(spark, root).worker_log
+    log = Tables(spark, root).worker_log.dropDuplicates()  # a line delivered twice counts once
     ok = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", "")) == "ok"
     rows = R.until_failure(log, ok, ["county", "worker"], ["seq", "logged_at"], tolerated)
     return rows.select("county", "worker", "seq", "status")

@@ -2,8 +2,8 @@
 new snapshots, blob stores, CSV/JSON exports and ledgers.
 
 Plain Parquet has no ``MERGE``: inserts and upserts assume one writer per store. An
-upsert never overwrites the folder it reads; it writes the next snapshot beside it and
-then moves the store's pointer, so a failed run leaves the old snapshot current.
+upsert never overwrites the folder it reads; it writes the next snapshot beside it, which
+becomes current when it is complete, so a failed run leaves the old snapshot current.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from deedline.session import checkpoint_dir
 
-POINTER = "_current"
-
 
 def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     try:
@@ -31,16 +29,6 @@ def append_records(df: DataFrame, path: str, partition_by: Iterable[str] = ("cou
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def first_wins(df: DataFrame, key: str | list[str], order: list[str]) -> DataFrame:
-    """Keep the first row per key in the stated order.
-
-    ``dropDuplicates`` would keep an arbitrary row; a window ranking names the winner.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
 def last_wins(
     current: DataFrame, updates: DataFrame, key: str | list[str], order: list[str], keep: str = "last"
 ) -> DataFrame:
@@ -82,15 +70,15 @@ def insert_new_records(
 
 
 def current_snapshot(spark: SparkSession, base: str) -> tuple[DataFrame | None, int]:
-    """The current snapshot of a keyed store and its version (0 when empty)."""
-    pointer = _read_or_none(spark, f"{base}/{POINTER}", "text")
-    if pointer is None:
-        return None, 0
-    rows = pointer.take(1)
-    if not rows:
-        return None, 0
-    version = int(rows[0][0])
-    return spark.read.parquet(f"{base}/v={version}"), version
+    """The newest complete snapshot of a keyed store and its version (0 when empty).
+
+    Spark marks a folder with ``_SUCCESS`` once all of it is written. A snapshot whose
+    write was interrupted has no mark, so the one before it stays current.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/v=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    version = max((int(f.getPath().getParent().getName()[2:]) for f in found or []), default=0)
+    return (spark.read.parquet(f"{base}/v={version}"), version) if version else (None, 0)
 
 
 def upsert_records(
@@ -104,8 +92,8 @@ def upsert_records(
     """Store the result of :func:`last_wins` as the next snapshot of ``base``.
 
     The new snapshot goes to ``base/v=N+1`` (or ``v=version`` when given, which makes a
-    replay of the same batch id write the same folder), then the pointer moves. The
-    folder being read is never the one written.
+    replay of the same batch id write the same folder), and becomes current once its
+    write completes. The folder being read is never the one written.
     """
     spark = updates.sparkSession
     current, n = current_snapshot(spark, base)
@@ -114,9 +102,6 @@ def upsert_records(
         return spark.read.parquet(f"{base}/v={n}")
     merged = last_wins(updates.limit(0) if current is None else current, updates, key, order, keep)
     merged.write.mode("overwrite").parquet(f"{base}/v={target}")
-    spark.createDataFrame([(str(target),)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{base}/{POINTER}"
-    )
     return spark.read.parquet(f"{base}/v={target}")
 
 
@@ -139,12 +124,11 @@ def write_blobs(blobs: DataFrame, base: str) -> DataFrame:
     """Store attachments under their object keys; the same key overwrites.
 
     ``blobs`` has ``object_key`` and ``content``; a SHA-256 digest is added. The blob
-    store is a keyed snapshot store, so a rewritten key replaces the old bytes.
+    store is a keyed snapshot store, so the newest capture of a key (``fetched_at``, then
+    ``capture_id``) replaces older ones, in the same run as well.
     """
-    with_digest = blobs.withColumn("sha256", F.sha2(F.col("content"), 256)).withColumn(
-        "written_at", F.current_timestamp()
-    )
-    return upsert_records(with_digest, base, "object_key", ["written_at"])
+    with_digest = blobs.withColumn("sha256", F.sha2(F.col("content"), 256))
+    return upsert_records(with_digest, base, "object_key", ["fetched_at", "capture_id"])
 
 
 def _csv_writer(df: DataFrame):

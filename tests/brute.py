@@ -214,7 +214,6 @@ def _grid(table):
     headers = [squash(h.all_text()) for h in head]
     out = []
     body_rows = [tr for tr in table.find_all(lambda n: n.tag == "tr") if any(a.tag == "tbody" for a in _ancestors(tr))]
-    body_rows = [tr for tr in body_rows if any(c.tag in ("td", "th") for c in tr.children)]
     for i, tr in enumerate(body_rows, 1):
         cells = [squash(c.all_text()) for c in tr.children if c.tag in ("td", "th")]
         for j, h in enumerate(headers):
