@@ -21,7 +21,7 @@ PERMUTATIONS = 40
 #: four, one pair in 2.6 million at a similarity of 0.85 is missed, and one in 40,000 at 0.8.
 BAND_VALUES = 4
 #: Documents of each bucket that the others are compared with, in the first round and later.
-HUBS = (3, 24)
+HUBS = (3, 8)
 #: In a bucket with so few documents left, each is compared with all other components.
 SMALL_BUCKET = 32
 
