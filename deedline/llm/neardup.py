@@ -6,7 +6,7 @@ from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.llm.components import connected_components
@@ -20,10 +20,9 @@ PERMUTATIONS = 40
 #: Signature values that must agree for two documents to be compared. With 20 bands of
 #: four, one pair in 2.6 million at a similarity of 0.85 is missed, and one in 40,000 at 0.8.
 BAND_VALUES = 4
-#: Documents of each bucket that the others are compared with, in the first round and later.
-HUBS = (3, 8)
-#: In a bucket with so few documents left, each is compared with all other components.
-SMALL_BUCKET = 32
+#: Documents of each bucket that the others are compared with in the first round, and how
+#: many times as many it is in each later one.
+HUBS, GROWTH = 3, 4
 
 _FACTORS = mix(np.arange(1, PERMUTATIONS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -70,10 +69,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     is linked with nothing.
 
     Documents with equal shingle sets are one from the start. The others are compared if a
-    band of their min-max signatures agrees, on their whole shingle sets. In a large
-    bucket all are compared with a few hubs at a time, and only across components that are
-    still apart, until every pair is linked, apart by comparison, or connected through others. A
-    large group of copies so costs a few comparisons for each copy, not all pairs.
+    band of their min-max signatures agrees, on their whole shingle sets. In each bucket of
+    such documents all are compared with a few hubs, and only across components that are
+    still apart. The hubs are those that share most buckets with others, so the original of
+    many edited copies comes first and joins them at once. Buckets that are still apart get
+    more hubs in each round, until every pair is linked, apart by comparison, or connected
+    through others.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -81,37 +82,31 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     signed = map_rows(docs, _signatures(width), "id long, n long, set_id binary, bands array<long>").checkpoint()
     alike = signed.where("n > 0").groupBy("set_id").agg(F.min_by(F.struct("id", "n", "bands"), "id").alias("first")).select("set_id", "first.*")
     rows = alike.select("id", "n", F.posexplode("bands").alias("band", "value")).select("id", "n", F.xxhash64("band", "value").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = rows.join(shared, "bucket").checkpoint()
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    met = F.sum("size").over(Window.partitionBy("id"))
+    members = rows.join(shared, "bucket").select("bucket", "id", "n", met.alias("met")).checkpoint()
     wanted = members.select("id").distinct()
 
     def whole_set() -> Callable[..., list[tuple]]:
         return lambda doc_id, text: [(doc_id, shingles(text, width).tobytes())]
 
     sets = map_rows(docs.join(wanted, "id", "left_semi"), whole_set, "id long, hashes binary").checkpoint()
-    member = F.struct("id", "n", "part")
-    links, groups, turn = None, None, 0
+    groups = sets.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
+    rank, hubs = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id")), HUBS
     while True:
-        placed = members.withColumn("part", F.col("id"))
-        if groups is not None:
-            placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-        chosen = F.array_distinct(F.array(*(F.min_by(member, F.xxhash64("id", F.lit(turn), F.lit(k))) for k in range(HUBS[min(turn, 1)]))))
-        buckets = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("size"), chosen.alias("hubs"))
-        buckets = buckets.where("low <> high").checkpoint()
-        limit = SMALL_BUCKET if turn else HUBS[0] + 1
-        hubs = buckets.where(F.col("size") > limit).select("bucket", F.explode("hubs").alias("hub"))
-        everyone = placed.join(buckets.where(F.col("size") <= limit).select("bucket"), "bucket").select("bucket", member.alias("hub"))
+        placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(*members.columns, F.coalesce("component", "id").alias("part"))
+        apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+        placed = placed.join(apart, "bucket", "left_semi").checkpoint()
+        if placed.isEmpty():
+            break
+        chosen = placed.withColumn("rank", rank).where(F.col("rank") <= hubs).select("bucket", F.struct("id", "n", "part").alias("hub"))
         near = (F.col("part") != F.col("hub.part")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-        pairs = placed.join(hubs.unionByName(everyone), "bucket").where(near).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+        pairs = placed.join(chosen, "bucket").where(near).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("first")), "a").join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("second")), "b")
-        found = map_rows(both.select("a", "b", "first", "second"), _similar(percent), "a long, b long").checkpoint()
-        links = found if groups is None else found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = connected_components(links)
-        large = buckets.where(F.col("size") > limit).select("bucket")
-        if large.isEmpty():
-            break
-        members = members.join(large, "bucket", "left_semi").join(hubs.select("bucket", F.col("hub.id").alias("id")), ["bucket", "id"], "left_anti").checkpoint()
-        turn += 1
+        found = map_rows(both.select("a", "b", "first", "second"), _similar(percent), "a long, b long")
+        groups = connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))).checkpoint())
+        members = placed.withColumn("rank", rank).where(F.col("rank") > hubs).select(*members.columns)
+        hubs *= GROWTH
     first = alike.select("set_id", F.col("id").alias("node"))
     named = first.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     out = signed.select("id", "n", "set_id").join(named, "set_id", "left")
