@@ -71,6 +71,7 @@ JOBS: dict[str, Job] = {
     # clerk and official-record searches
     "clerk_detail_pairs": official.clerk_detail_pairs,
     "official_record_ingest": official.official_record_ingest,
+    "record_file_attach": official.record_file_attach,
     "clerk_file_ingest": official.clerk_file_ingest,
     "clerk_file_attributes": official.clerk_file_attributes,
     "json_window_backfill": official.json_window_backfill,

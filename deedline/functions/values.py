@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedline.functions.text import col_
 
 # Formats of clerk record dates: month/day/year with a 12-hour clock, or a bare date.
-RECORD_DATE_FORMATS = ("M/d/yyyy h:mm:ss a", "M/d/yyyy hmmss a", "M/d/yyyy")
+RECORD_DATE_FORMATS = ("M/d/yyyy h:mm:ss a", "MM/dd/yyyy")
 
 
 def to_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
@@ -35,13 +35,13 @@ def rate(c: Column | str) -> Column:
 
 
 def record_timestamp(c: Column | str) -> Column:
-    """Parse a clerk record date: ``M/d/yyyy h:mm:ss a``, the colon-less form, or ``M/d/yyyy``.
+    """Parse a clerk record date: ``M/d/yyyy h:mm:ss a`` or ``MM/dd/yyyy``.
 
     The result is a ``TIMESTAMP_NTZ``; text matching none of the formats is NULL.
     """
     text = F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
     parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in RECORD_DATE_FORMATS]
-    full = text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}( +\d{1,2}:?\d{2}:?\d{2} +[AaPp][Mm])?$")
+    full = text.rlike(r"^(\d{2}/\d{2}/\d{4}|\d{1,2}/\d{1,2}/\d{4} +\d{1,2}:\d{2}:\d{2} +[AaPp][Mm])$")
     return F.when(full, F.coalesce(*parsed).cast("timestamp_ntz"))
 
 

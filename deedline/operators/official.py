@@ -14,6 +14,7 @@ from deedline.functions.names import query_param, resolve_url
 from deedline.functions.text import squash, strip_ws
 from deedline.functions.values import epoch_date, epoch_millis, record_timestamp
 from deedline.operators.captures import distinct_captures, latest_per_key, of_kind, usable
+from deedline.operators.classify import PDF_MAGIC, starts_with_bytes
 from deedline.operators.extract import element_texts, tag_in
 from deedline.operators.shred import Scope, has_class, nearest, shred_pages
 
@@ -348,11 +349,23 @@ def official_records(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns ``(records, rejects)``. A record has ``filename = year-instrument.pdf``;
     pages without an instrument or a parsable record date are rejected with a reason.
     """
-    pages = clerk_pages(captures).filter(F.instr(F.col("body").cast("string"), "docDetailRow") > 0)
+    recs = page_records(clerk_pages(captures).filter(F.instr(F.col("body").cast("string"), "docDetailRow") > 0))
+    records = recs.filter(F.col("filename").isNotNull())
+    rejects = recs.filter(F.col("filename").isNull()).select("capture_id", "key", missing_name().alias("reason"))
+    return records, rejects
+
+
+def missing_name() -> Column:
+    """Why a record of :func:`page_records` has no file name."""
+    return F.when(F.coalesce("instrument", F.lit("")) == "", "no instrument").otherwise("unparsable record date")
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """The record on each clerk detail page, with ``filename = year-instrument.pdf``, null
+    if the instrument or a readable record date is missing. One row per page."""
     pairs = clerk_detail_pairs(pages, drop_colons=False)
     fields = pairs.groupBy("capture_id").agg(F.map_from_entries(F.collect_list(F.struct("label", "value"))).alias("fields"))
-    meta = pages.select("capture_id", "county", "key", "fetched_at")
-    recs = fields.join(meta, "capture_id")
+    recs = pages.select("capture_id", "county", "key", "fetched_at").join(fields, "capture_id", "left")
     instrument = F.try_element_at("fields", F.lit("Instrument"))
     rdate = record_timestamp(F.try_element_at("fields", F.lit("Record Date")))
     recs = recs.select(
@@ -365,18 +378,35 @@ def official_records(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
         rdate.alias("record_date"),
         F.try_element_at("fields", F.lit("Doc Type")).alias("doc_type"),
     ).withColumn("year", F.year("record_date"))
-    good = F.col("instrument").isNotNull() & (F.length("instrument") > 0) & F.col("record_date").isNotNull()
-    records = recs.filter(good).withColumn(
-        "filename", F.concat(F.col("year").cast("string"), F.lit("-"), F.col("instrument"), F.lit(".pdf"))
-    )
-    rejects = recs.filter(~good).select(
-        "capture_id",
-        "key",
-        F.when(F.col("instrument").isNull() | (F.length("instrument") == 0), "no instrument")
-        .otherwise("unparsable record date")
-        .alias("reason"),
+    name = F.concat(F.col("year").cast("string"), F.lit("-"), F.col("instrument"), F.lit(".pdf"))
+    return recs.withColumn("filename", F.when(F.length("instrument") > 0, name))
+
+
+def attach_pdfs(captures: DataFrame) -> DataFrame:
+    """The latest record of each clerk document with its latest stored PDF.
+
+    One row per county and document: ``accepted`` if the record has a file name and a PDF
+    was captured; then ``path`` is where it belongs, ``pdf_capture_id`` the capture that
+    holds it and ``sha256`` its digest. Otherwise ``reason`` says what is missing. Files are
+    reduced to their digests before they meet the records, so no PDF is shuffled.
+    """
+    detail = usable(captures, "clerk_detail").filter(F.instr(F.col("body").cast("string"), "docDetailRow") > 0)
+    records = page_records(latest_per_key(detail, ("county", "key")))
+    pdfs = usable(captures, "document_pdf").filter(starts_with_bytes("body", PDF_MAGIC))
+    newest = F.max(F.struct("fetched_at", "capture_id", F.sha2("body", 256).alias("sha256")))
+    files = pdfs.groupBy("county", "key").agg(newest.alias("file"))
+    both = records.join(files, ["county", "key"], "left")
+    accepted = F.col("filename").isNotNull() & F.col("file").isNotNull()
+    return both.select(
+        "county",
+        F.col("key").alias("document_id"),
+        "filename",
+        accepted.alias("accepted"),
+        F.when(accepted, F.concat_ws("/", "county", "year", "filename")).alias("path"),
+        F.when(accepted, F.col("file.capture_id")).alias("pdf_capture_id"),
+        F.when(accepted, F.col("file.sha256")).alias("sha256"),
+        F.when(F.col("filename").isNull(), missing_name()).when(~accepted, "no file").alias("reason"),
     )
-    return records, rejects
 
 
 def page_instruments(captures: DataFrame) -> DataFrame:

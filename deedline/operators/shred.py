@@ -10,6 +10,7 @@ is_leaf, scope, scope_root, ancestors``:
 
 * ``node_id`` is document order (elements and text nodes share the numbering);
 * text nodes have tag ``#text`` and carry the text, decoded from entities;
+* a page that the parser gives up on ends with an ``#error`` node that says why;
 * ``ancestors`` lists ``(node_id, tag, id, class)`` from the root down to the parent,
   so "inside this table" is an array filter and needs no self join;
 * ``scope`` names the outermost :class:`Scope` that contains the node.
@@ -253,6 +254,11 @@ class _TreeBuilder(HTMLParser):
                 out["is_leaf"][parent[6]] = False
         return [node_id, tag, id_, cls, scope, scope_root, row]
 
+    def report(self, message: str) -> None:
+        """Add a top-level ``#error`` node: the page is read only up to here."""
+        self.stack, self.scopes = [], ()
+        self._emit("#error", [], message)
+
     def handle_starttag(self, tag, attrs):
         self._close_implied(tag)
         entry = self._emit(tag, attrs, None)
@@ -339,9 +345,8 @@ def _feed(cols: dict, capture_id: int, body, content_type, scopes) -> None:
     try:
         builder.feed(decode_body(body, content_type))
         builder.close()
-    except Exception:
-        # html.parser only raises on pathological input; keep what was built.
-        pass
+    except (AssertionError, ValueError) as error:  # markup that html.parser gives up on
+        builder.report(f"{type(error).__name__}: {error}")
 
 
 def _shredder(scopes: tuple[Scope, ...], max_nodes: int = 65_536):

@@ -46,11 +46,13 @@ def _cells(df: DataFrame, edge: float, radius: float) -> DataFrame:
     )
 
 
-def pairs_within(points: DataFrame, distance: float, radius: float = EARTH_RADIUS_FT) -> DataFrame:
+def pairs_within(points: DataFrame, distance: float, radius: float = EARTH_RADIUS_FT, others: DataFrame | None = None) -> DataFrame:
     """All ordered pairs ``(parcel_id, other_id)`` of points within ``distance`` (itself included).
 
     ``points`` has ``parcel_id, lat, lon``. Each point probes the 27 cubes around its
-    own; the equi-join on the cube is followed by the exact distance test.
+    own; the equi-join on the cube is followed by the exact distance test. ``others``, by
+    default the points themselves, are what they are paired with; columns it has beyond
+    those three are returned too.
     """
     chord = 2 * radius * math.sin(min(distance / (2 * radius), math.pi / 2))
     edge = max(chord, 1e-9)
@@ -67,7 +69,9 @@ def pairs_within(points: DataFrame, distance: float, radius: float = EARTH_RADIU
         (F.col("cy") + F.col("o.dy")).alias("py"),
         (F.col("cz") + F.col("o.dz")).alias("pz"),
     )
-    build = cells.select(
+    more = [c for c in others.columns if c not in ("parcel_id", "lat", "lon")] if others is not None else []
+    build = (cells if others is None else _cells(others, edge, radius)).select(
+        *more,
         F.col("parcel_id").alias("other_id"),
         F.col("lat").alias("olat"),
         F.col("lon").alias("olon"),
@@ -77,7 +81,7 @@ def pairs_within(points: DataFrame, distance: float, radius: float = EARTH_RADIU
     )
     joined = probe.join(build, ["px", "py", "pz"])
     near = joined.filter(haversine(F.col("lat"), F.col("lon"), F.col("olat"), F.col("olon"), radius) <= F.lit(distance))
-    return near.select("parcel_id", "other_id")
+    return near.select("parcel_id", "other_id", *more)
 
 
 def sale_window(as_of: str) -> tuple[Column, Column]:
@@ -95,15 +99,18 @@ def sales_within_radius(points: DataFrame, sales: DataFrame, distance: float = 1
     """Per parcel with a point: count and total price of the sales of parcels within the
     distance (itself included) over the three years to ``as_of``.
 
-    Sales are pre-aggregated per folio before the pair join, so the join carries one
-    row per pair, not one per sale.
+    Sales are summed per folio, then per point (the units of a tower share one), before
+    parcels are paired. So parcels meet only points with sales in the window, and the sums
+    travel with the pairs, which are added up straight after the distance test.
     """
     pts = parcel_points(points)
-    per_folio = sales_in_window(sales, as_of).groupBy(F.col("folio").alias("other_id")).agg(
+    per_folio = sales_in_window(sales, as_of).groupBy(F.col("folio").alias("parcel_id")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("total")
     )
-    pairs = pairs_within(pts, distance)
-    per_parcel = pairs.join(per_folio, "other_id").groupBy("parcel_id").agg(
+    sold = pts.join(per_folio, "parcel_id").groupBy("lat", "lon").agg(
+        F.min("parcel_id").alias("parcel_id"), F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    per_parcel = pairs_within(pts, distance, others=sold).groupBy("parcel_id").agg(
         F.sum("n").alias("n_sales"), F.sum("total").alias("total_price")
     )
     out = pts.select("parcel_id").join(per_parcel, "parcel_id", "left")

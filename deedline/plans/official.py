@@ -61,6 +61,24 @@ def ingest_official_records(spark: SparkSession, root: str, store: str, out: str
     return inserted
 
 
+def record_file_attach(spark: SparkSession, root: str) -> DataFrame:
+    """Each clerk record with its captured PDF and storage path; records without a file are
+    not accepted."""
+    return O.attach_pdfs(_captures(spark, root)).drop("reason")
+
+
+def store_record_files(spark: SparkSession, root: str, blob_store: str, out: str) -> DataFrame:
+    """Write the accepted PDFs under their paths (a later version replaces the earlier one)
+    and the records without a file, with the reason, under ``out``."""
+    captures = _captures(spark, root)
+    attached = O.attach_pdfs(captures)
+    bodies = of_kind(captures, "document_pdf").select(F.col("capture_id").alias("pdf_capture_id"), "fetched_at", F.col("body").alias("content"))
+    files = attached.filter("accepted").join(bodies, "pdf_capture_id")
+    stored = write_blobs(files.select(F.col("path").alias("object_key"), "content", F.col("pdf_capture_id").alias("capture_id"), "fetched_at"), blob_store)
+    attached.filter(~F.col("accepted")).select("county", "document_id", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
+    return stored
+
+
 def clerk_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Clerk file-number pages as flat records with their file number, or a failure class."""
     return O.clerk_file_pages(_captures(spark, root))
