@@ -9,21 +9,27 @@ from pyspark.sql import DataFrame
 
 from deedline.llm.rows import ddl, map_rows
 
-#: Least and greatest zstandard ratio of acceptable text by its length in bytes. Between
-#: the lengths the limits run straight over the logarithm of the length.
+#: By length in bytes, the least zstandard ratio of acceptable text, the least one of text
+#: full of symbols, and the greatest. Between the lengths the limits run straight over the
+#: logarithm of the length, and beyond the last they stay. The first lies between prose
+#: (licences, manuals, change logs: 0.23 and more from 64 KB on) and words said over and over.
 BANDS = (
-    (64, 0.620, 1.30),
-    (128, 0.700, 1.10),
-    (256, 0.600, 0.95),
-    (512, 0.518, 0.85),
-    (1024, 0.483, 0.75),
-    (2048, 0.455, 0.70),
-    (4096, 0.432, 0.66),
-    (8192, 0.417, 0.64),
-    (16384, 0.404, 0.62),
-    (32768, 0.392, 0.61),
-    (65536, 0.385, 0.60),
+    (64, 0.450, 0.620, 1.30),
+    (128, 0.450, 0.700, 1.10),
+    (256, 0.380, 0.600, 0.95),
+    (512, 0.300, 0.518, 0.85),
+    (1024, 0.250, 0.483, 0.75),
+    (2048, 0.200, 0.455, 0.70),
+    (4096, 0.180, 0.432, 0.66),
+    (8192, 0.170, 0.417, 0.64),
+    (16384, 0.160, 0.404, 0.62),
+    (32768, 0.150, 0.392, 0.61),
+    (65536, 0.150, 0.385, 0.60),
+    (131072, 0.150, 0.350, 0.60),
+    (1048576, 0.150, 0.330, 0.60),
 )
+#: Symbols for each word from which a text is full of them.
+SYMBOL_SHARE = 0.3
 CHUNK_BYTES = 2048
 #: Share of a text's chunks that may lie outside their band.
 CHUNK_SHARE = 0.34
@@ -61,32 +67,34 @@ def repeated_window_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
     return int((np.cumsum(change) > 0).sum())
 
 
-def limits(n_bytes: int) -> tuple[float, float]:
-    """The band of a text of so many bytes."""
-    size, low, high = zip(*BANDS)
+def limits(n_bytes: int, symbols: bool = False) -> tuple[float, float]:
+    """The band of a text of so many bytes, which may be full of symbols."""
+    size, plain, marked, high = zip(*BANDS)
     at = np.log(max(n_bytes, 1))
-    return float(np.interp(at, np.log(size), low)), float(np.interp(at, np.log(size), high))
+    return float(np.interp(at, np.log(size), marked if symbols else plain)), float(np.interp(at, np.log(size), high))
 
 
 def _measure() -> Callable:
     from zstandard import ZstdCompressor
 
     compress = ZstdCompressor(level=3).compress
-    chunk_low, chunk_high = limits(CHUNK_BYTES)
+    chunk_limits = {symbols: limits(CHUNK_BYTES, symbols) for symbols in (False, True)}
 
     def one(text: str | None, *carried: object) -> list[tuple]:
         data = (text or "").encode()
         words = data.split()
         lines = [line for line in data.split(b"\n") if line.strip()] if b"\n" in data else []
         chunks = [data[i:i + CHUNK_BYTES] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-        low, high = limits(len(data))
+        n_symbols = len(data) - len(data.translate(None, _SYMBOLS))
+        symbols = n_symbols >= SYMBOL_SHARE * max(1, len(words))
+        (low, high), (chunk_low, chunk_high) = limits(len(data), symbols), chunk_limits[symbols]
         ratio = len(compress(data)) / len(data) if data else None
         outside = sum(not chunk_low <= len(compress(c)) / CHUNK_BYTES <= chunk_high for c in chunks)
         return [(
             *carried,
             len(words),
             len(data.translate(None, _SPACES + _CONTINUATION)),
-            len(data) - len(data.translate(None, _SYMBOLS)),
+            n_symbols,
             len(lines) - len(set(lines)),
             repeated_window_words(words),
             ratio,
@@ -106,7 +114,8 @@ def text_statistics(docs: DataFrame, text_column: str = "text", carry: tuple[str
     word that equal an earlier one, and ``n_repeat_words`` the words in 8-word windows found
     twice or more. The ratio is compressed by original bytes, of the whole text and of its
     full chunks of 2,048 bytes; ``compression_ok`` says that the first lies in the band of the
-    text's length and at most a third of the chunks lie outside theirs. A null or empty text
+    text's length and at most a third of the chunks lie outside theirs; text full of symbols is
+    noise sooner than other text that compresses as well. A null or empty text
     has no words, a null ratio and is not ok. The columns in ``carry`` come first.
     """
     return map_rows(docs.select(text_column, *carry), _measure, ddl(docs, carry) + STATISTICS)

@@ -162,6 +162,17 @@ def test_statistics_and_bands(docs, nothing):
     assert quality.text_statistics(nothing).count() == 0
 
 
+def test_long_prose_is_not_repetitive(spark):
+    """Made-up prose with the word frequencies of a natural language, up to a megabyte."""
+    r = random.Random(6)
+    words = ["".join(r.choices("etaoinshrdlu", k=r.randint(2, 8))) for _ in range(4000)]
+    common = [1 / (i + 3) for i in range(len(words))]
+    text = " ".join(r.choices(words, common, k=200_000))
+    rows = [(0, text[:35_000]), (1, text[:130_000]), (2, text[:1_000_000]), (3, " ".join(w for w in words for _ in range(7)))]
+    found = {r["doc_id"]: r for r in quality.text_statistics(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2]["zstd_ratio"] < 0.385 and [found[d]["compression_ok"] for d in range(4)] == [True, True, True, False]
+
+
 def test_passages_of_a_benchmark(spark, docs, nothing):
     taken = " ".join(contamination.words_of(TEXTS[1])[i].decode() for i in range(20, 40))
     items = spark.createDataFrame([(1, taken.upper()), (2, "two words"), (3, None), (4, ""), (1, taken)], "item_id long, text string")
