@@ -5,7 +5,8 @@ space starts the next token. A text can therefore be cut there, and the ids of t
 put together are the ids of the text. Words recur, so each worker encodes a piece once
 and looks it up afterwards, which is several times faster than encoding every text.
 Pieces in Latin script are split into words here and given to the vocabulary's model
-directly; all other pieces take the library's full path.
+directly; all other pieces take the library's full path. So does a whole text that
+contains an added token, such as an end-of-text mark, which has an id of its own.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # special strings in a text are ordinary text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
         self.model = self.tokenizer.model
         self.max_pieces = max_pieces
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
@@ -104,10 +106,21 @@ class TokenEncoder:
         self.used += len(flat)
         self.known.update(zip(new, range(first, last)))
 
+    def _whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """``encode`` by the library alone."""
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        pieces = _CUT.split(text)
+        ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
+        closing = ends[[p[-1:] in (".", "!", "?") or "\n" in p for p in pieces]]
+        reached = np.maximum.accumulate(np.array([end for _, end in found.offsets], np.int64))
+        return np.array(found.ids, np.uint32), np.unique(np.searchsorted(reached, closing, "right"))
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a text (null: none) and the positions in them that follow a sentence or line."""
         if not text:
             return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        if self.added.search(text):
+            return self._whole(text)
         runs = any(r in text for r in _ASCII_RUNS) or not text.isascii()
         pieces: list = _CUT.split(text) if runs and _SPACE_RUN.search(text) else text.split(" ")
         pieces[0] = (pieces[0],)

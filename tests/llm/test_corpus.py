@@ -77,6 +77,20 @@ def test_encoder_equals_the_library():
         assert encoder(vocabulary_path()).encode(text)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_added_tokens_keep_their_id():
+    """The texts, with end-of-text marks inside, are made up for the test."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabulary_path())
+    own = encoder(vocabulary_path())
+    for text in ("<|endoftext|>", "One end. <|endoftext|>Two é漢字 ends.\n Three", "a <|endoftext|> <|endoftext|>b", "<|endoftext"):
+        assert own.encode(text)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert own.encode("a<|endoftext|>b")[0].tolist()[1] == tokenizer.token_to_id("<|endoftext|>")
+    for text in ("One end. Two é漢字 ends.\nThree four! five", "No end"):
+        (ids, closes), (whole, same) = own.encode(text), own._whole(text)
+        assert ids.tolist() == whole.tolist() and closes.tolist() == same.tolist()
+
+
 def test_packing_keeps_every_id_once(docs, nothing, ids):
     pieces: dict[int, list] = {}
     sequences: dict[int, list] = {}
