@@ -17,9 +17,9 @@ from deedline.session import checkpoint_dir
 
 #: Bytes of a string that must occur earlier to be removed.
 LENGTH = 100
-#: Bytes of an anchor, and of the longer anchors that divide very common ones.
-ANCHOR, LONG_ANCHOR = 32, 84
-#: Different slices of one anchor from which it counts as very common.
+#: Bytes of an anchor.
+ANCHOR = 32
+#: Different slices of one anchor above which it counts as very common.
 COMMON = 500
 #: Bytes of one symbol of the transforms; a string of LENGTH bytes is so many symbols.
 BLOCK = 20
@@ -93,7 +93,8 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_out() -> Callable[..., list[tuple]]:
-    """The bytes of a document's slices; slices of very common anchors are divided."""
+    """The bytes of a document's slices. Those of very common anchors, which any number of
+    documents can have, are divided into their strings: a hash and no bytes for each."""
 
     def one(doc_id: int, text: bytes, slices: list[dict]) -> list[tuple]:
         out = []
@@ -102,8 +103,9 @@ def _cut_out() -> Callable[..., list[tuple]]:
             if not s["common"]:
                 out.append((s["anchor"], doc_id, s["start"], piece))
                 continue
-            for anchor, at, n in zip(*(x.tolist() for x in slices_of(np.frombuffer(piece, np.uint8), LONG_ANCHOR))):
-                out.append((anchor - (1 << 63), doc_id, s["start"] + at, piece[at:at + n + LENGTH - 1]))
+            at = np.arange(s["n"])
+            strings = piece_hashes(np.frombuffer(piece, np.uint8), at, at + LENGTH).view(np.int64)
+            out.extend((string, doc_id, s["start"] + i, None) for i, string in enumerate(strings.tolist()))
         return out
 
     return one
@@ -149,12 +151,19 @@ def repeated_starts(slices: list[tuple[int, int, bytes]]) -> list[tuple[int, int
 
 
 def _resolve() -> Callable[..., list[tuple]]:
-    """Collect slices, anchor by anchor, and find the strings that repeat among them."""
+    """Collect slices, anchor by anchor, and find the strings that repeat among them.
+
+    Rows without bytes are single strings in order of their places: each one that follows
+    an equal one is a repeat, so nothing is held for them.
+    """
     held: list[tuple[int, int, bytes]] = []
-    size, last_anchor = 0, None
+    size, last_anchor, last_string = 0, None, None
 
     def one(anchor: int | None, doc_id: int | None, start: int | None, piece: bytes | None, last: bool = False) -> list[tuple]:
-        nonlocal size, last_anchor
+        nonlocal size, last_anchor, last_string
+        if not last and piece is None:
+            again, last_string = anchor == last_string, anchor
+            return [(doc_id, start, 1)] if again else []
         out = []
         if held and (last or size > MERGED_SUFFIXES and anchor != last_anchor):
             out = repeated_starts(held)
@@ -179,7 +188,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Slices of text meet by the hash of an anchor. Slices that occur only once are dropped;
     of equal slices all but the first are repeats. Different slices with a common anchor
     may share a part: their bytes are fetched, and merged transforms of them show which
-    strings repeat.
+    strings repeat. If an anchor has very many different slices, their strings are compared
+    by hash instead, so no task has to hold them all.
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/repeats-{uuid.uuid4().hex}"
@@ -198,7 +208,7 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     met = spark.read.parquet(f"{folder}/met")
     open_slices = met.where("not repeat").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n", "common")).alias("slices"))
     pieces = map_rows(docs.join(open_slices.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "slices"), _cut_out, "anchor long, doc_id long, start long, piece binary")
-    found = map_rows(pieces.repartition("anchor").sortWithinPartitions("anchor"), _resolve, "doc_id long, start long, n long", flush=True)
+    found = map_rows(pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start"), _resolve, "doc_id long, start long, n long", flush=True)
     spans = met.where("repeat").select("doc_id", "start", "n").unionByName(found)
 
     def join_up() -> Callable[..., list[tuple]]:

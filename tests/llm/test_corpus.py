@@ -165,6 +165,29 @@ def test_repeated_strings_equal_a_full_search(docs, nothing):
     assert repeats.remove_repeats(nothing.select("doc_id", "text")).count() == 0
 
 
+def test_very_common_anchors_are_not_held():
+    """Made-up texts with a common line of 90 bytes; some also share what stands beside it."""
+    r = random.Random(7)
+    line = prose(r, 40)[:90]
+    texts = [f"{r.choice('abc') * 60}{prose(r, 20)[:20]}{r.choice(['xyz' * 5, prose(r, 9)[:15]])}{line}{prose(r, 30)}".encode() for _ in range(600)]
+    cut, resolve, rows = repeats._cut_out(), repeats._resolve(), []
+    for d, text in enumerate(texts):
+        anchor, start, n = (x.tolist() for x in repeats.slices_of(np.frombuffer(text, np.uint8)))
+        rows += cut(d, text, [{"anchor": 0, "start": b, "n": c, "common": True} for b, c in zip(start, n)])
+    held = Counter()
+    for anchor, _, _, piece in rows:
+        held[anchor] += len(piece or b"")
+    assert max(held.values()) < 10_000
+    found = {(d, start + i) for row in sorted(rows, key=lambda x: x[:3]) for d, start, n in resolve(*row) for i in range(n)}
+    seen, want = set(), set()
+    for d, text in enumerate(texts):
+        for i in range(len(text) - 99):
+            if text[i:i + 100] in seen:
+                want.add((d, i))
+            seen.add(text[i:i + 100])
+    assert want and found == want
+
+
 def test_statistics_and_bands(docs, nothing):
     found = {r["doc_id"]: r for r in quality.text_statistics(docs).collect()}
     for d, text in TEXTS.items():
