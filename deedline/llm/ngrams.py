@@ -12,7 +12,8 @@ from deedline.llm.hashing import window_hashes
 from deedline.llm.passages import word_hashes
 from deedline.llm.rows import map_rows
 
-ORDER = 2
+#: Words of the longest n-grams.
+ORDER = 3
 #: What each step back to a shorter n-gram costs.
 BACKOFF = 0.4
 #: Bytes of text in a block of documents, about.

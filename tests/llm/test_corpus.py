@@ -248,21 +248,20 @@ def test_pairs_of_terms_are_learned():
 
 
 def test_scores_equal_counts_of_the_other_documents(docs, nothing):
+    """Each word is scored by the longest of three, two or one words found elsewhere."""
     words = {d: SPACE_WORDS.findall(lower(t)) for d, t in TEXTS.items()}
-    one, two = Counter(), Counter()
-    for w in words.values():
-        one.update(w)
-        two.update(zip(w, w[1:]))
-    total = sum(one.values())
+    grams = {d: Counter(tuple(w[i:i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1)) for d, w in words.items()}
+    everywhere = sum(grams.values(), Counter())
+    total = sum(map(len, words.values()))
     found = {r["doc_id"]: r for r in ngrams.score_documents(docs).collect()}
     for d, w in words.items():
-        own, pairs, score = Counter(w), Counter(zip(w, w[1:])), 0.0
-        for i, x in enumerate(w):
-            pair = (w[i - 1], x) if i else None
-            if i and two[pair] > pairs[pair]:
-                score += np.log((two[pair] - pairs[pair]) / (one[pair[0]] - own[pair[0]]))
-            else:
-                score += np.log(max(0.5, one[x] - own[x]) / (total - len(w))) + (np.log(0.4) if i else 0)
+        others, score = lambda g: everywhere[g] - grams[d][g], 0.0
+        for i in range(len(w)):
+            longest = min(i + 1, 3)
+            n = next((n for n in range(longest, 1, -1) if others(tuple(w[i - n + 1:i + 1]))), 1)
+            gram = tuple(w[i - n + 1:i + 1])
+            share = others(gram) / others(gram[:-1]) if n > 1 else max(0.5, others(gram)) / (total - len(w))
+            score += np.log(share) + (longest - n) * np.log(0.4)
         assert found[d]["n_words"] == len(w) and found[d]["log_score"] == pytest.approx(score)
     assert ngrams.score_documents(nothing).count() == 0
 
