@@ -7,14 +7,18 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.llm.hashing import LOWER, piece_hashes, window_hashes, word_places
 from deedline.llm.rows import map_rows
 
-#: Words of a seed, and seeds in a row of which at least one is looked up.
-SEED_WORDS, SEED_WINDOW = 6, 16
+#: Words of a seed: 50 words of which 10 are changed still have 4 equal ones in a row.
+SEED_WORDS = 4
+#: One seed in so many is looked up, chosen by its hash alone, whatever stands around it.
+SEED_SHARE = 2
+#: Least seeds of a chain, and least words from its start to its end.
+CHAIN_SEEDS, CHAIN_WORDS = 2, 12
 #: What a word between two seeds of a chain costs, in words matched.
 GAP_COST = 0.05
 #: Least words of a passage and least share of them that must agree.
@@ -30,12 +34,11 @@ def word_hashes(text: str | None) -> np.ndarray:
 
 
 def seeds_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the seeds of a text: the least of every 16 in a row."""
+    """Hashes and positions of the seeds of a text that are looked up."""
     if len(words) < SEED_WORDS:
         return words[:0], np.zeros(0, np.int64)
     grams = window_hashes(words, SEED_WORDS)
-    window = np.lib.stride_tricks.sliding_window_view(grams, min(SEED_WINDOW, len(grams)))
-    at = np.unique(window.argmin(axis=1) + np.arange(len(window)))
+    at = np.flatnonzero((grams >> np.uint64(32)) % np.uint64(SEED_SHARE) == 0)
     return grams[at], at
 
 
@@ -90,16 +93,23 @@ def align(here: np.ndarray, there: np.ndarray, chain: list[tuple[int, int]]) ->
         matched += new
         end_a, end_b = max(end_a, x + SEED_WORDS), max(end_b, y + SEED_WORDS)
 
-    def extend(p: np.ndarray, q: np.ndarray) -> tuple[int, int]:
-        """How far the texts go on alike, up to the last point where most words agree."""
+    def extend(p: np.ndarray, q: np.ndarray, agreed: int = 0, words: int = 0) -> tuple[int, int]:
+        """How far the texts go on alike, up to the last point where most words agree, those
+        given included."""
         n = min(len(p), len(q), MARGIN)
-        agreed = np.cumsum(p[:n] == q[:n])
-        good = np.flatnonzero((p[:n] == q[:n]) & (agreed >= AGREEMENT * np.arange(1, n + 1)))
-        return (int(good[-1]) + 1, int(agreed[good[-1]])) if len(good) else (0, 0)
+        same = p[:n] == q[:n]
+        total = np.cumsum(same)
+        good = np.flatnonzero(same & (agreed + total >= AGREEMENT * (words + np.arange(1, n + 1))))
+        return (int(good[-1]) + 1, int(total[good[-1]])) if len(good) else (0, 0)
 
-    right, more = extend(here[end_a:], there[end_b:])
-    left, less = extend(here[:a][::-1], there[:b][::-1])
-    return a - left, end_a + right, b - left, end_b + right, matched + more + less
+    for whole in (False, True):  # a passage still too short may have its changes near the ends
+        if whole and min(end_a - a, end_b - b) >= PASSAGE_WORDS:
+            break
+        n, more = extend(here[end_a:], there[end_b:], *((matched, max(end_a - a, end_b - b)) if whole else ()))
+        end_a, end_b, matched = end_a + n, end_b + n, matched + more
+        n, more = extend(here[:a][::-1], there[:b][::-1], *((matched, max(end_a - a, end_b - b)) if whole else ()))
+        a, b, matched = a - n, b - n, matched + more
+    return a, end_a, b, end_b, matched
 
 
 _SEEDS = "seed long, doc_id long, at int"
@@ -127,16 +137,16 @@ def fuzzy_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Null, empty and short texts have no passages; document ids must be unique.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    seeds = docs.mapInArrow(_seeds, _SEEDS)
-    first = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where("last > first.doc_id")
-    matches = seeds.join(first, "seed").where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("source_id"), "at", F.col("first.at").alias("there"))
+    same_seed = Window.partitionBy("seed").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seeds = docs.mapInArrow(_seeds, _SEEDS).withColumn("first", F.first(F.struct("doc_id", "at")).over(same_seed))
+    matches = seeds.where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("source_id"), "at", F.col("first.at").alias("there"))
     pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "there")).alias("matches"))
 
     def chained() -> Callable[..., list[tuple]]:
         def one(doc_id: int, source_id: int, matches: list[dict]) -> list[tuple]:
-            found = (c for c in chains([(m["at"], m["there"]) for m in matches]))
-            reach = PASSAGE_WORDS - 2 * (SEED_WINDOW - 1)
-            return [(doc_id, source_id, [{"at": x, "there": y} for x, y in c]) for c in found if c[-1][0] + SEED_WORDS - c[0][0] >= reach]
+            found = chains([(m["at"], m["there"]) for m in matches]) if len(matches) >= CHAIN_SEEDS else []
+            long = (c for c in found if len(c) >= CHAIN_SEEDS and c[-1][0] + SEED_WORDS - c[0][0] >= CHAIN_WORDS)
+            return [(doc_id, source_id, [{"at": x, "there": y} for x, y in c]) for c in long]
 
         return one
 

@@ -274,6 +274,21 @@ def test_fuzzy_passages_are_found(docs, nothing):
     assert passages.fuzzy_passages(nothing).count() == 0
 
 
+@pytest.mark.parametrize("every, least", [(12, 1.0), (6, 1.0), (5, 0.9)])
+def test_changed_passages_are_found(spark, every, least):
+    """Made-up texts in pairs that share 60 words, of which one in so many is changed."""
+    r = random.Random(every)
+    word = lambda: "".join(r.choices("abcdefghijklmnop", k=7))
+    texts = []
+    for _ in range(30):
+        shared = [word() for _ in range(60)]
+        changed = [word() if i % every == every - 1 else w for i, w in enumerate(shared)]
+        texts += [" ".join([word() for _ in range(40)] + part + [word() for _ in range(50)]) for part in (shared, changed)]
+    found = passages.fuzzy_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    pairs = {(r["doc_id"], r["source_id"]) for r in found}
+    assert pairs <= {(d, d - 1) for d in range(1, 60, 2)} and len(pairs) >= 30 * least
+
+
 def test_chains_are_collinear():
     assert passages.chains([(0, 5), (10, 15), (20, 2), (20, 25)])[0] == [(0, 5), (10, 15), (20, 25)]
 
