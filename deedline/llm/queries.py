@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedline.llm import contamination, language, neardup, ngrams, packing, passages, quality, repeats, tokenfiles, toxicity
+from deedline.llm import contamination, exactdup, language, neardup, ngrams, packing, passages, periodic, prefixtree, quality, repeats, tokenfiles, toxicity
 from deedline.llm.tokens import vocabulary_path
 from deedline.session import checkpoint_dir
 
@@ -109,3 +109,46 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def fuzzy_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one, small edits allowed."""
     return passages.fuzzy_passages(_table(spark, root, "documents"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with the same text; the last of each is kept."""
+    groups = exactdup.exact_duplicates(_table(spark, root, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
+
+
+#: What :func:`exact_copies` returns, as DuckDB SQL over the documents.
+EXACT_COPIES_SQL = """
+WITH t AS (SELECT doc_id, coalesce(text, '') AS text FROM documents)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(text) AS text_sha256
+FROM t WINDOW same AS (PARTITION BY text)
+"""
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix tree of all conversations: one row per distinct opening.
+
+    ``saved_tokens`` counts bytes of text, and ``ends_sha256`` stands for the list of
+    conversations that end with the opening.
+    """
+    steps = prefixtree.conversation_steps(turns, conversations)
+    nodes = prefixtree.tree_nodes(steps).join(prefixtree.end_digests(steps), "node", "left")
+    return nodes.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def repeating_stretches(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the one with most periods, and digests."""
+    found = periodic.find_periodic_runs(docs)
+    more = lambda best, run: best["period"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+    nothing = F.lit(None).cast("struct<start: bigint, length: bigint, period: bigint>")
+    found = found.withColumn("most", F.aggregate("runs", nothing, lambda best, run: F.when(more(best, run), run).otherwise(best)))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
