@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedline.plans import assets, backfill, intake, neighbors, official, pages, parcels, records, roll, tax, workers
+from deedline.plans import assets, backfill, intake, neighbors, official, pages, parcels, records, roll, sites, tax, workers
 from deedline.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -59,6 +59,18 @@ JOBS: dict[str, Job] = {
     "parcel_links": parcels.parcel_links,
     "parcel_record_build": parcels.parcel_record_build,
     "parcel_site_tax_pages": tax.parcel_site_tax_pages,
+    # pages of all sites
+    "county_parcel_ingest": sites.county_parcel_ingest,
+    "parcel_change_log": sites.parcel_change_log,
+    "parcel_condo_pairs": sites.parcel_condo_pairs,
+    "parcel_sub_areas": sites.parcel_sub_areas,
+    "parcel_notice_files": sites.parcel_notice_files,
+    "sale_deed_match": sites.sale_deed_match,
+    "unpaid_tax_list": sites.unpaid_tax_list,
+    "party_index": sites.party_index,
+    "permit_crawl_plan": sites.permit_crawl_plan,
+    "page_list_plan": sites.page_list_plan,
+    "document_request_plan": sites.document_request_plan,
     # tax collector pages
     "ad_valorem_lines": tax.ad_valorem_lines,
     "non_ad_valorem_lines": tax.non_ad_valorem_lines,

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedline.functions.keys import last_entry_map
 from deedline.functions.text import normalize_key, squash, strip_ws
 from deedline.operators.shred import has_class, nearest
 
@@ -149,17 +150,6 @@ def last_per_label(df: DataFrame, keys: list[str], label: str, order: str, value
     return agg.select(*keys, label, *[F.col("_v")[c].alias(c) for c in value_cols])
 
 
-def last_entry_map(entries: Column | str, key: str = "k", value: str = "v") -> Column:
-    """A map from an ordered array of ``(k, v)`` structs where a repeated key keeps its
-    last value (Spark's map builders reject duplicate keys)."""
-    arr = F.col(entries) if isinstance(entries, str) else entries
-    kept = F.filter(
-        arr,
-        lambda e, i: ~F.exists(F.slice(arr, i + 2, F.size(arr)), lambda x: x[key] == e[key]),
-    )
-    return F.map_from_entries(F.transform(kept, lambda e: F.struct(e[key].alias("key"), e[value].alias("value"))))
-
-
 def capture_keys(captures: DataFrame, name: str = "folio") -> DataFrame:
     return captures.select("capture_id", F.col("key").alias(name))
 

@@ -1,0 +1,82 @@
+"""Who gave and who took, from the records of every kind of clerk site.
+
+The sites answer with detail pages, file-number pages, result lists or XML. Each response is
+read where it lies into a short list of ``(instrument, role, name)``; only these lists are
+shuffled to find the latest response of a key.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deedline.functions.text import squash
+from deedline.operators.captures import usable
+from deedline.operators.classify import charset_of, decode_text
+from deedline.operators.official import INSTRUMENT_XML
+from deedline.operators.parts import first_and_rest, joined, named, plain, read_parts, rows_in
+from deedline.operators.shred import Scope
+
+HTML_KINDS = ("clerk_detail", "clerk_file", "search_html")
+SCOPES = (
+    Scope("row", "div", cls="docDetailRow"),
+    Scope("file", "input", id="hfCfn"),
+    Scope("results", "table", id="searchResultsTable"),
+    Scope("table", "table"),
+)
+PARTIES = "array<struct<instrument: string, role: string, name: string>>"
+
+
+def _parties(instrument: Column, names: dict[str, Column]) -> Column:
+    """One entry per name; an instrument without names has one entry with a null name."""
+    entry = lambda role: lambda name: F.struct(instrument.alias("instrument"), F.lit(role).alias("role"), name.alias("name"))
+    found = [F.transform(F.coalesce(given, F.array().cast("array<string>")), entry(role)) for role, given in names.items()]
+    nameless = F.array(F.struct(instrument.alias("instrument"), F.lit(None).cast("string").alias("role"), F.lit(None).cast("string").alias("name")))
+    return F.concat(nameless, *found).cast(PARTIES)
+
+
+def _detail_parties() -> Column:
+    rows = named("parts", "row")
+    own = lambda label: F.filter(rows, lambda p: F.get(p["texts"], F.lit(0))["text"] == label)
+    lines = lambda label: plain(F.flatten(F.transform(own(label), lambda p: F.slice(p["texts"], 2, F.size(p["texts"])))))
+    instrument = first_and_rest(F.try_element_at(own("Instrument #:"), F.lit(-1))["texts"])[1]
+    return _parties(instrument, {"grantor": lines("Grantor(s):"), "grantee": lines("Grantee(s):")})
+
+
+def _file_parties() -> Column:
+    rows = F.flatten(F.transform(F.flatten(F.transform(named("parts", "table"), lambda p: p["tables"])), lambda t: t["rows"]))
+    cells = F.flatten(F.transform(rows, lambda r: F.transform(r["cells"], lambda c, i: F.struct(joined(c["texts"]).alias("label"), joined(F.get(r["cells"], i + 1)["texts"]).alias("next")))))
+    after = lambda label: F.transform(F.filter(cells, lambda c: c["label"] == label), lambda c: c["next"])
+    number = F.get(F.get(named("parts", "file"), F.lit(0))["links"], F.lit(0))["value"]
+    return _parties(number, {"grantor": after("First Party:"), "grantee": after("Second Party:")})
+
+
+def _listed_parties() -> Column:
+    rows = F.flatten(F.transform(F.flatten(F.transform(named("parts", "results"), lambda p: p["tables"])), lambda t: rows_in(t, "tbody")))
+
+    def parties(row: Column) -> Column:
+        texts = F.flatten(F.transform(row["cells"], lambda c: c["texts"]))
+        after = lambda label: F.transform(F.filter(texts, lambda t: t["text"].startswith(label)), lambda t: F.substring(t["text"], F.lit(len(label) + 1), F.length(t["text"])))
+        return _parties(F.get(F.filter(texts, lambda t: t["tag"] == "strong"), F.lit(1))["text"], {"grantor": after("Grantor:"), "grantee": after("Grantee:")})
+
+    return F.flatten(F.transform(rows, parties))
+
+
+def party_index(captures: DataFrame) -> DataFrame:
+    """Every grantor and grantee of the latest responses: ``county, instrument, role, name``.
+
+    The latest response of a key is the latest one that names an instrument. Names are upper
+    case with white space collapsed; each row occurs once.
+    """
+    own = ["kind", "county", "key", "fetched_at", "capture_id"]
+    pages = read_parts(usable(captures, *HTML_KINDS), SCOPES, own)
+    by_kind = F.when(F.col("kind") == "clerk_detail", _detail_parties()).when(F.col("kind") == "clerk_file", _file_parties()).otherwise(_listed_parties())
+    xml = F.from_xml(decode_text("body", charset_of()), INSTRUMENT_XML, {"ignoreSurroundingSpaces": "false"})
+    role = lambda i: F.when(i["PartyType"] == "FROM_PARTY", "grantor").otherwise("grantee")
+    elements = F.transform(F.col("x.InstrumentCollection.Instrument"), lambda i: F.struct(i["InstrumentNumber"].alias("instrument"), role(i).alias("role"), i["FullName"].alias("name")))
+    responses = pages.select(*own, by_kind.alias("parties")).unionByName(usable(captures, "instrument_xml").select(*own, xml.alias("x")).select(*own, elements.cast(PARTIES).alias("parties")))
+
+    responses = responses.withColumn("parties", F.filter("parties", lambda p: F.length(squash(p["instrument"])) > 0)).where(F.size("parties") > 0)
+    latest = responses.groupBy("kind", "county", "key").agg(F.max_by("parties", F.struct("fetched_at", "capture_id")).alias("parties"))
+    rows = latest.select("county", F.explode("parties").alias("p")).select("county", squash("p.instrument").alias("instrument"), "p.role", F.upper(squash("p.name")).alias("name"))
+    return rows.where(F.length("name") > 0).distinct()

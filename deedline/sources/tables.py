@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "counties",
     "captures",
+    "site_captures",
     "roll_rows",
     "ledger_lines",
     "asset_rows",
@@ -33,6 +34,11 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    @property
+    def all_captures(self) -> DataFrame:
+        """The responses of all sites: ``captures`` and ``site_captures``."""
+        return self.captures.unionByName(self.site_captures)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)
