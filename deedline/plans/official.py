@@ -11,7 +11,8 @@ from deedline.operators import official as O
 from deedline.operators.captures import distinct_captures, of_kind, usable
 from deedline.operators.manifests import document_pages, result_pages
 from deedline.operators.relational import earliest_by
-from deedline.sinks.files import export_csv, export_json, insert_new_records, write_blobs, write_ledger
+from deedline.sinks.files import export_csv, export_json, write_ledger
+from deedline.sinks.stores import insert_new_records, write_blobs
 from deedline.sources.tables import Tables
 
 

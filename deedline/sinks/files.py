@@ -1,27 +1,25 @@
-"""Sinks of the record stores: plain appends, inserts of unseen keys, keyed upserts into
-new snapshots, blob stores, CSV/JSON exports and ledgers.
-
-Plain Parquet has no ``MERGE``: inserts and upserts assume one writer per store. An
-upsert never overwrites the folder it reads; it writes the next snapshot beside it, which
-becomes current when it is complete, so a failed run leaves the old snapshot current.
-"""
+"""Plain sinks: appends, the batches of streaming jobs, CSV and JSON exports, and ledgers."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedline.session import checkpoint_dir
-
 
 def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or ``None`` if nothing was written there yet.
+
+    Any other error is raised: a damaged store must not pass for an empty one.
+    """
     try:
         return spark.read.format(fmt).load(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def append_records(df: DataFrame, path: str, partition_by: Iterable[str] = ("county",)) -> None:
@@ -29,82 +27,6 @@ def append_records(df: DataFrame, path: str, partition_by: Iterable[str] = ("cou
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
-def last_wins(
-    current: DataFrame, updates: DataFrame, key: str | list[str], order: list[str], keep: str = "last"
-) -> DataFrame:
-    """Replace the whole record per key with the newest one, or insert it.
-
-    With ``keep="first"`` the record with the smallest ``order`` wins instead, so a late
-    arrival of an earlier capture still replaces a later one.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    both = current.unionByName(updates, allowMissingColumns=True)
-    if keep == "first":
-        sort = [F.col(c).asc_nulls_last() for c in order]
-    else:
-        sort = [F.col(c).desc_nulls_last() for c in order]
-    w = Window.partitionBy(*keys).orderBy(*sort)
-    return both.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
-def insert_new_records(
-    df: DataFrame,
-    path: str,
-    key: str = "filename",
-    partition_by: Iterable[str] = ("county", "year"),
-) -> DataFrame:
-    """Append only rows whose key is not yet in the store at ``path``.
-
-    Returns the rows to insert (evaluated before the write, so it can be reused for a
-    ledger). A rerun inserts nothing.
-    """
-    spark = df.sparkSession
-    existing = _read_or_none(spark, path)
-    new = df if existing is None else df.join(existing.select(key), key, "left_anti")
-    # Cut the lineage to the store before appending to it, so the returned rows are
-    # the ones inserted and not a re-evaluation against the grown store.
-    checkpoint_dir(spark)
-    new = new.checkpoint(eager=True)
-    new.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return new
-
-
-def current_snapshot(spark: SparkSession, base: str) -> tuple[DataFrame | None, int]:
-    """The newest complete snapshot of a keyed store and its version (0 when empty).
-
-    Spark marks a folder with ``_SUCCESS`` once all of it is written. A snapshot whose
-    write was interrupted has no mark, so the one before it stays current.
-    """
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/v=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    version = max((int(f.getPath().getParent().getName()[2:]) for f in found or []), default=0)
-    return (spark.read.parquet(f"{base}/v={version}"), version) if version else (None, 0)
-
-
-def upsert_records(
-    updates: DataFrame,
-    base: str,
-    key: str | list[str],
-    order: list[str],
-    version: int | None = None,
-    keep: str = "last",
-) -> DataFrame:
-    """Store the result of :func:`last_wins` as the next snapshot of ``base``.
-
-    The new snapshot goes to ``base/v=N+1`` (or ``v=version`` when given, which makes a
-    replay of the same batch id write the same folder), and becomes current once its
-    write completes. The folder being read is never the one written.
-    """
-    spark = updates.sparkSession
-    current, n = current_snapshot(spark, base)
-    target = n + 1 if version is None else version
-    if version is not None and version <= n:
-        return spark.read.parquet(f"{base}/v={n}")
-    merged = last_wins(updates.limit(0) if current is None else current, updates, key, order, keep)
-    merged.write.mode("overwrite").parquet(f"{base}/v={target}")
-    return spark.read.parquet(f"{base}/v={target}")
-
-
 def write_batch(rows: DataFrame, base: str, batch_id: int) -> None:
     """Write one micro-batch's rows to ``base/batch=<id>``.
 
@@ -120,17 +42,6 @@ def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
     return None if df is None else df.withColumnRenamed("batch", "batch_id")
 
 
-def write_blobs(blobs: DataFrame, base: str) -> DataFrame:
-    """Store attachments under their object keys; the same key overwrites.
-
-    ``blobs`` has ``object_key`` and ``content``; a SHA-256 digest is added. The blob
-    store is a keyed snapshot store, so the newest capture of a key (``fetched_at``, then
-    ``capture_id``) replaces older ones, in the same run as well.
-    """
-    with_digest = blobs.withColumn("sha256", F.sha2(F.col("content"), 256))
-    return upsert_records(with_digest, base, "object_key", ["fetched_at", "capture_id"])
-
-
 def _csv_writer(df: DataFrame):
     """CSV with a header that writes values as they are (Spark trims outer spaces by
     default)."""
