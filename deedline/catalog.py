@@ -71,6 +71,13 @@ JOBS: dict[str, Job] = {
     "permit_crawl_plan": sites.permit_crawl_plan,
     "page_list_plan": sites.page_list_plan,
     "document_request_plan": sites.document_request_plan,
+    "county_record_ingest": sites.county_record_ingest,
+    "stored_record_corrections": sites.stored_record_corrections,
+    "page_version_store": sites.page_version_store,
+    "hourly_refresh_plan": sites.hourly_refresh_plan,
+    "county_layout_profile": sites.county_layout_profile,
+    "county_coverage": sites.county_coverage,
+    "property_dossier": sites.property_dossier,
     # tax collector pages
     "ad_valorem_lines": tax.ad_valorem_lines,
     "non_ad_valorem_lines": tax.non_ad_valorem_lines,

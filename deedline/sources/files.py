@@ -37,7 +37,9 @@ def read_key_list(spark: SparkSession, path: str) -> DataFrame:
     """
     try:
         lines = spark.read.text(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], KEY_LIST_SCHEMA)
     key = F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", "")
     return lines.select(key.alias("key")).filter(F.length("key") > 0)
