@@ -7,15 +7,16 @@ the first rank in the lowest bits. Decoding therefore needs no branches: a table
 four lengths behind each control byte, and their running sum says where each rank starts.
 
 A folder of token files holds ``tokens`` (one row per document: its id, its number of ids,
-``control`` and ``data``, in ascending order of the document id over all files) and
-``ranks`` (the ids by rank).
+the ids before it in its file, ``control`` and ``data``, in ascending order of the document
+id over all files) and ``ranks`` (the ids by rank).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,7 +107,18 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         return one
 
     packed = map_rows(encoded, pack, "doc_id long, n_tokens long, control binary, data binary")
-    packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    ordered = packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(_with_place, "doc_id long, n_tokens long, control binary, data binary, inside long").write.option("compression", "zstd").parquet(f"{folder}/tokens")
+
+
+def _with_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the number of ids that come before each document in its partition."""
+    before = 0
+    for batch in batches:
+        sizes = batch.column("n_tokens").to_numpy()
+        ends = before + np.cumsum(sizes)
+        yield batch.append_column("inside", pa.array(ends - sizes, pa.int64()))
+        before = int(ends[-1]) if len(ends) else before
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +132,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         ids = shared.value
         return lambda doc_id, n, control, data, start: [(doc_id, start, n, ids[unpack_ranks(control, data, n)].tobytes())]
 
-    sizes = stored.select("doc_id", "n_tokens", F.col("_metadata.file_path").alias("file"))
-    files = sizes.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
-    before = files.select("file", (F.sum("total").over(Window.orderBy("first", "file")) - F.col("total")).alias("before"))
-    inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.withColumn("inside", F.coalesce(inside, F.lit(0))).join(F.broadcast(before), "file").select("doc_id", (F.col("before") + F.col("inside")).alias("start"))
-    return map_rows(stored.join(starts, "doc_id").select("doc_id", "n_tokens", "control", "data", "start"), unpack, "doc_id long, start long, n_tokens long, ids binary")
+    stored = stored.select("*", F.col("_metadata.file_path").alias("file"))
+    files = stored.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
+    before = files.select("file", (F.sum("total").over(Window.orderBy("first", "file")) - F.col("total")).alias("before"))  # one row per file
+    placed = stored.join(F.broadcast(before), "file").withColumn("start", F.col("before") + F.col("inside"))
+    return map_rows(placed.select("doc_id", "n_tokens", "control", "data", "start"), unpack, "doc_id long, start long, n_tokens long, ids binary")

@@ -29,6 +29,14 @@ _WORD = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 _LATIN = re.compile("[\x00-\u024f]*")
+_ENDS = frozenset(".!?")
+#: Words that are remembered while pieces are learned.
+MOST_WORDS = 100_000
+
+
+def _size(piece) -> int:
+    """Roughly the bytes that remembering a piece takes: its text, its ids and its place in the tables."""
+    return 200 + len(piece if type(piece) is str else piece[0])
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -39,18 +47,19 @@ def vocabulary_path(folder: str | None = None) -> str:
 class TokenEncoder:
     """Encodes texts to ids, remembering the pieces seen so far.
 
-    ``max_pieces`` bounds the memory: when that many pieces are known, all are forgotten
-    and learned again. It has no influence on the ids.
+    ``max_bytes`` bounds the memory of the pieces. Beyond it, those that have occurred once
+    are forgotten, and all of them if that frees less than half. It has no influence on the
+    ids.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    def __init__(self, path: str, max_bytes: int = 160 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added = re.compile("|".join(re.escape(t.content) for t in added) or r"(?!)")
         self.model = self.tokenizer.model
-        self.max_pieces = max_pieces
+        self.max_bytes = max_bytes
         shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b]
         hidden = [b for b in range(256) if b not in shown]
         #: How the vocabulary spells each byte: visible Latin-1 as itself, the others from U+0100 on.
@@ -60,15 +69,31 @@ class TokenEncoder:
     def _forget(self) -> None:
         self.known: dict = {}
         self.words: dict[str, list[int]] = {}
+        self.held = 0
         self.flat = np.zeros(1 << 16, np.uint32)
         self.used = 0
         self.offset = np.zeros(1 << 14, np.int64)
         self.length = np.zeros(1 << 14, np.int64)
         self.closes = np.zeros(1 << 14, bool)
+        self.again = np.zeros(1 << 14, bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the pieces that were looked up after they were learned."""
+        often = [(p, i) for p, i in self.known.items() if self.again[i]]
+        size = sum(map(_size, (p for p, _ in often)))
+        if size > self.max_bytes // 2:
+            return self._forget()
+        index = np.array([i for _, i in often], np.int64)
+        parts = [self.flat[b:b + n] for b, n in zip(self.offset[index].tolist(), self.length[index].tolist())]
+        length, closes = self.length[index], self.closes[index]
+        self._forget()
+        self._add([p for p, _ in often], np.concatenate(parts) if parts else self.flat[:0], length, closes)
 
     def _word(self, word: str) -> list[int]:
         ids = self.words.get(word)
         if ids is None:
+            if len(self.words) >= MOST_WORDS:
+                self.words.clear()
             bare = word[1:]
             if word[0] == " " and bare.isascii() and bare.isalnum():
                 spelled = "\u0120" + bare
@@ -91,19 +116,22 @@ class TokenEncoder:
     def _learn(self, new: list) -> None:
         """Encode pieces not seen before. A text's first piece is a tuple: no space before it."""
         texts = [p[0] if type(p) is tuple else " " + p for p in new]
-        found = [self._piece(t) for t in texts]
+        found = list(map(self._piece, texts))
+        closes = [t[-1:] in _ENDS or "\n" in t for t in texts]
+        self._add(new, np.array(list(chain.from_iterable(found)), np.uint32), np.array(list(map(len, found)), np.int64), closes)
+
+    def _add(self, new: list, flat: np.ndarray, length: np.ndarray, closes) -> None:
         first, last = len(self.known), len(self.known) + len(new)
-        flat = np.array(list(chain.from_iterable(found)), np.uint32)
-        length = np.array([len(ids) for ids in found], np.int64)
         while last > len(self.offset):
-            self.offset, self.length, self.closes = (np.concatenate([a, np.zeros_like(a)]) for a in (self.offset, self.length, self.closes))
+            self.offset, self.length, self.closes, self.again = (np.concatenate([a, np.zeros_like(a)]) for a in (self.offset, self.length, self.closes, self.again))
         while self.used + len(flat) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
         self.flat[self.used:self.used + len(flat)] = flat
         self.length[first:last] = length
         self.offset[first:last] = self.used + np.cumsum(length) - length
-        self.closes[first:last] = [t[-1:] in (".", "!", "?") or "\n" in t for t in texts]
+        self.closes[first:last] = closes
         self.used += len(flat)
+        self.held += sum(map(_size, new))
         self.known.update(zip(new, range(first, last)))
 
     def _whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +139,7 @@ class TokenEncoder:
         found = self.tokenizer.encode(text, add_special_tokens=False)
         pieces = _CUT.split(text)
         ends = np.cumsum([len(p) + 1 for p in pieces]) - 1
-        closing = ends[[p[-1:] in (".", "!", "?") or "\n" in p for p in pieces]]
+        closing = ends[[p[-1:] in _ENDS or "\n" in p for p in pieces]]
         reached = np.maximum.accumulate(np.array([end for _, end in found.offsets], np.int64))
         return np.array(found.ids, np.uint32), np.unique(np.searchsorted(reached, closing, "right"))
 
@@ -124,13 +152,15 @@ class TokenEncoder:
         runs = any(r in text for r in _ASCII_RUNS) or not text.isascii()
         pieces: list = _CUT.split(text) if runs and _SPACE_RUN.search(text) else text.split(" ")
         pieces[0] = (pieces[0],)
-        if len(self.known) > self.max_pieces:
-            self._forget()
+        if self.held > self.max_bytes:
+            self._forget_rare()
         at = list(map(self.known.get, pieces))
+        before = len(self.known)
         if None in at:
             self._learn(list(dict.fromkeys(p for p, i in zip(pieces, at) if i is None)))
             at = list(map(self.known.__getitem__, pieces))
         index = np.array(at, np.int64)
+        self.again[index[index < before]] = True
         length = self.length[index]
         ends = np.cumsum(length)
         where = np.repeat(self.offset[index] - ends + length, length) + np.arange(ends[-1])

@@ -15,8 +15,10 @@ from deedline.llm.rows import map_rows
 BUCKETS = 1 << 22
 #: Labelled documents that the model learns from, about.
 SAMPLE = 20_000
-#: Terms that the model keeps: those whose share differs most between the two classes.
+#: Terms that the model may keep: those whose share differs most between the two classes.
 TERMS = 2048
+#: Shares of these terms and penalties on large weights, of which the best are chosen.
+SHARES, DECAYS = (1 / 16, 1 / 4, 1), (1e-4, 1e-3)
 FACTORS = 4
 #: Leading characters that count as terms of their own, so that endings don't matter.
 STEMS = (4, 5)
@@ -94,11 +96,32 @@ def train(x: np.ndarray, y: np.ndarray, factors: int = FACTORS, steps: int = 100
     return bias, values[:, 0], values[:, 1:]
 
 
+def best_settings(x: np.ndarray, y: np.ndarray) -> tuple[int, float]:
+    """Number of terms (columns of ``x``, the most telling first) and decay that predict best.
+
+    Every fifth row of either class is held back from learning, and the log loss on these rows
+    decides. More terms catch rarer words but fit chance where labelled rows are few.
+    """
+    order = np.argsort(y, kind="stable")
+    held = order[::5]
+    rest = np.setdiff1d(order, held)
+    if not 0 < y[held].mean() < 1:
+        return x.shape[1], DECAYS[0]
+    loss = {}
+    for terms in sorted({max(1, int(x.shape[1] * share)) for share in SHARES}):
+        for decay in DECAYS:
+            bias, weight, factor = train(x[rest, :terms], y[rest], steps=400, decay=decay)
+            own = x[held, :terms].astype(float)
+            logit = bias + own @ weight + 0.5 * ((own @ factor) ** 2 - own @ factor**2).sum(axis=1)
+            loss[terms, decay] = np.logaddexp(0, np.where(y[held] == 1, -logit, logit)).mean()
+    return min(loss, key=loss.get)
+
+
 def fit_toxicity_model(labelled: DataFrame, sample: int = SAMPLE, terms: int = TERMS, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic") -> FactorizationMachine:
     """Learn from whole labelled texts, from about ``sample`` of them, chosen by a hash of the id.
 
     Terms are counted by Spark; only the documents' kept terms (``terms`` at most) reach the
-    driver, where the machine is trained. Rows without a label are left out. If all labels
+    driver, where :func:`best_settings` chooses among them and the machine is trained. Rows without a label are left out. If all labels
     are equal, or there are none, every text gets the same score.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where("label is not null")
@@ -121,7 +144,9 @@ def fit_toxicity_model(labelled: DataFrame, sample: int = SAMPLE, terms: int = T
     x = np.zeros((len(small), len(kept)), np.uint8)
     for i, own_terms in enumerate(small["terms"]):
         x[i, [place[b] for b in own_terms]] = 1
-    return FactorizationMachine(kept, *train(x, small["label"].to_numpy(float)))
+    y = small["label"].to_numpy(float)
+    most, decay = best_settings(x, y) if len(kept) and len(y) else (0, DECAYS[0])
+    return FactorizationMachine(kept[:most], *train(x[:, :most], y, decay=decay))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

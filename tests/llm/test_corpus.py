@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedline.llm import contamination, language, neardup, ngrams, packing, passages, quality, repeats, tokenfiles, toxicity
-from deedline.llm.tokens import encoder, vocabulary_path
+from deedline.llm.tokens import TokenEncoder, encoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, spans int"
 SPACE_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -77,6 +77,14 @@ def test_encoder_equals_the_library():
         assert encoder(vocabulary_path()).encode(text)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_forgetting_pieces_changes_no_id():
+    own, small = encoder(vocabulary_path()), TokenEncoder(vocabulary_path(), max_bytes=30_000)
+    r = random.Random(9)
+    for text in (prose(r, 80, "abcdefgh") for _ in range(60)):
+        assert small.encode(text)[0].tolist() == own.encode(text)[0].tolist()
+    assert len(small.known) < len(own.known)
+
+
 def test_added_tokens_keep_their_id():
     """The texts, with end-of-text marks inside, are made up for the test."""
     from tokenizers import Tokenizer
@@ -127,6 +135,11 @@ def test_token_files_round_trip(spark, docs, nothing, ids, tmp_path):
         start += len(own) + 1
     tokenfiles.write_token_files(nothing, str(tmp_path / "empty"), vocabulary_path())
     assert tokenfiles.read_token_files(spark, str(tmp_path / "empty")).count() == 0
+    twice = docs.where("doc_id < 3").union(docs.where("doc_id < 3"))
+    tokenfiles.write_token_files(twice, str(tmp_path / "twice"), vocabulary_path())
+    starts = sorted((r["start"], r["doc_id"]) for r in tokenfiles.read_token_files(spark, str(tmp_path / "twice")).collect())
+    sizes = [len(ids[d]) + 1 for d in (0, 0, 1, 1, 2, 2)]
+    assert starts == list(zip([0, *np.cumsum(sizes)[:-1].tolist()], (0, 0, 1, 1, 2, 2)))
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, 7], np.uint32)
     assert tokenfiles.unpack_ranks(*tokenfiles.pack_ranks(ranks), len(ranks)).tolist() == ranks.tolist()
 
@@ -223,7 +236,7 @@ def test_passages_of_a_benchmark(spark, docs, nothing):
 def test_languages_held_out(spark):
     r = random.Random(2)
     rows = [(i, prose(r, 20, "abcde" if i % 2 else "vwxyz"), "x" if i % 2 else "y") for i in range(120)]
-    docs = spark.createDataFrame([*rows, (900, None, "x"), (901, "12 !?", "x"), (902, "abc", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (900, None, "x"), (901, "12 !? ½ ² ① Ⅷ", "x"), (902, "abc", None)], "doc_id long, text string, lang string")
     model = language.fit_language_model(docs.where("doc_id < 60 or doc_id > 899"))
     found = {r["doc_id"]: r for r in language.predict_language(docs, model).collect()}
     assert all(found[i]["language"] == want for i, _, want in rows)
@@ -239,6 +252,22 @@ def test_toxicity_held_out(spark):
     assert all((found[i] >= 0.3) == bool(toxic) for i, _, toxic in rows) and found[900] < 0.3
 
 
+def test_insults_count_only_beside_a_group(spark):
+    """Made-up texts with stand-ins for insults and groups; only both together are toxic."""
+    r = random.Random(8)
+    rows = []
+    for i in range(1600):
+        insult, group = i % 4 in (0, 1), i % 4 in (0, 2)
+        words = prose(r, 40, "abcdefghijklm").split() + ["insult" + r.choice("xyz")] * insult + ["group" + r.choice("xyz")] * group
+        r.shuffle(words)
+        rows.append((i, " ".join(words), int(insult and group)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(docs.where("doc_id < 1000"))
+    called = {r["doc_id"]: r["score"] >= 0.3 for r in toxicity.score_toxicity(docs.where("doc_id >= 1000"), model).collect()}
+    toxic = [d for d in called if rows[d][2]]
+    assert sum(called[d] for d in toxic) >= 0.95 * len(toxic) and sum(called.values()) <= 1.05 * len(toxic)
+
+
 def test_pairs_of_terms_are_learned():
     """Only both terms together are toxic: no sum of single weights can say so for all rows."""
     x = np.array([[1, 0], [0, 1], [1, 1], [0, 0]] * 200, np.uint8)
