@@ -20,7 +20,7 @@ PERMUTATIONS = 40
 #: Signature values that must agree for two documents to be compared. With 20 bands of
 #: four, one pair in 2.6 million at a similarity of 0.85 is missed, and one in 40,000 at 0.8.
 BAND_VALUES = 4
-#: Documents of each bucket that the others are compared with in the first round, and how
+#: Documents of each bucket that the others are compared with in the second round, and how
 #: many times as many it is in each later one.
 HUBS, GROWTH = 3, 4
 
@@ -72,7 +72,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
     band of their min-max signatures agrees, on their whole shingle sets. In each bucket of
     such documents all are compared with a few hubs, and only across components that are
     still apart. The hubs are those that share most buckets with others, so the original of
-    many edited copies comes first and joins them at once. Buckets that are still apart get
+    many edited copies comes first and joins them at once. In the first round each document
+    meets only the best hub of all its buckets, which settles most large groups with one
+    comparison for each member. Buckets that are still apart get
     more hubs in each round, until every pair is linked, apart by comparison, or connected
     through others.
     """
@@ -92,21 +94,24 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, id
 
     sets = map_rows(docs.join(wanted, "id", "left_semi"), whole_set, "id long, hashes binary").checkpoint()
     groups = sets.select(F.col("id").alias("node"), F.col("id").alias("component")).where("false")
-    rank, hubs = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id")), HUBS
+    rank, hubs = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id")), 0
     while True:
         placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select(*members.columns, F.coalesce("component", "id").alias("part"))
         apart = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
         placed = placed.join(apart, "bucket", "left_semi").checkpoint()
         if placed.isEmpty():
             break
-        chosen = placed.withColumn("rank", rank).where(F.col("rank") <= hubs).select("bucket", F.struct("id", "n", "part").alias("hub"))
+        chosen = placed.withColumn("rank", rank).where(F.col("rank") <= max(hubs, 1)).select("bucket", F.struct("met", "id", "n", "part").alias("hub"))
         near = (F.col("part") != F.col("hub.part")) & (100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n"))
-        pairs = placed.join(chosen, "bucket").where(near).select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
+        meetings = placed.join(chosen, "bucket").where(near).select("id", "hub")
+        if not hubs:
+            meetings = meetings.groupBy("id").agg(F.min_by("hub", F.struct(-F.col("hub.met"), "hub.id")).alias("hub"))
+        pairs = meetings.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct()
         both = pairs.join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("first")), "a").join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("second")), "b")
         found = map_rows(both.select("a", "b", "first", "second"), _similar(percent), "a long, b long")
         groups = connected_components(found.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))).checkpoint())
         members = placed.withColumn("rank", rank).where(F.col("rank") > hubs).select(*members.columns)
-        hubs *= GROWTH
+        hubs = hubs * GROWTH or HUBS
     first = alike.select("set_id", F.col("id").alias("node"))
     named = first.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))
     out = signed.select("id", "n", "set_id").join(named, "set_id", "left")
