@@ -21,10 +21,10 @@ SEED_SHARE = 2
 CHAIN_SEEDS, CHAIN_WORDS = 2, 12
 #: What a word between two seeds of a chain costs, in words matched.
 GAP_COST = 0.05
-#: Least words of a passage and least share of them that must agree.
-PASSAGE_WORDS, AGREEMENT = 50, 0.8
-#: Words beyond the outermost seeds within which a passage may go on.
-MARGIN = 64
+#: Least words of a passage and least percentage of them that must agree.
+PASSAGE_WORDS, AGREEMENT = 50, 80
+#: Words compared at a time where a passage goes on without seeds.
+STRETCH = 64
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -80,36 +80,101 @@ def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     return out
 
 
-def align(here: np.ndarray, there: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, int]:
-    """Align the words around a chain: start and end here, start and end there, words agreed."""
-    a, b = chain[0]
-    matched = 0
-    end_a, end_b = a, b
+Block = tuple[int, int, int]
+
+
+def _onward(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Offsets of equal words from the start of both texts on, for as long as half of each
+    stretch is equal."""
+    n, at, found = min(len(here), len(there)), 0, [np.zeros(0, np.int64)]
+    while at < n:
+        same = here[at:min(at + STRETCH, n)] == there[at:min(at + STRETCH, n)]
+        found.append(at + np.flatnonzero(same))
+        at = at + STRETCH if 2 * same.sum() >= len(same) else n
+    return np.concatenate(found)
+
+
+def _blocks(offsets: np.ndarray, a: int, b: int) -> list[Block]:
+    """Runs of neighbouring offsets, as blocks that start at a and b."""
+    runs = np.split(offsets, np.flatnonzero(np.diff(offsets) != 1) + 1) if len(offsets) else []
+    return [(a + int(r[0]), b + int(r[0]), len(r)) for r in runs]
+
+
+def _between(here: np.ndarray, there: np.ndarray, a: int, b: int) -> list[Block]:
+    """Equal words of two gaps that start at a and b. Long gaps are followed from both ends."""
+    if max(len(here), len(there)) <= 4 * STRETCH:
+        found = SequenceMatcher(None, here.tolist(), there.tolist(), False).get_matching_blocks()
+        return [(a + m.a, b + m.b, m.size) for m in found if m.size]
+    first = _onward(here, there)
+    done = int(first[-1]) + 1 if len(first) else 0
+    return _blocks(first, a, b) + _before(here[done:], there[done:], a + done, b + done)
+
+
+def _before(here: np.ndarray, there: np.ndarray, a: int = 0, b: int = 0) -> list[Block]:
+    """As :func:`_onward`, from the end of both texts back."""
+    back = _onward(here[::-1], there[::-1])[::-1]
+    return [(a + len(here) + x, b + len(there) + x, size) for x, _, size in _blocks(-1 - back, 0, 0)]
+
+
+def align(here: np.ndarray, there: np.ndarray, chain: list[tuple[int, int]]) -> list[Block]:
+    """Blocks of equal words (place here, place there, words) along a chain and beyond its ends."""
+    end_a, end_b = chain[0]
+    blocks = _before(here[:end_a], there[:end_b])
     for x, y in chain:
-        if x > end_a or y > end_b:  # the words between two seeds
-            left, right = here[end_a:max(x, end_a)].tolist(), there[end_b:max(y, end_b)].tolist()
-            matched += len(left) if left == right else sum(m.size for m in SequenceMatcher(None, left, right, False).get_matching_blocks())
-        new = max(0, min(x + SEED_WORDS - max(x, end_a), y + SEED_WORDS - max(y, end_b)))
-        matched += new
-        end_a, end_b = max(end_a, x + SEED_WORDS), max(end_b, y + SEED_WORDS)
-
-    def extend(p: np.ndarray, q: np.ndarray, agreed: int = 0, words: int = 0) -> tuple[int, int]:
-        """How far the texts go on alike, up to the last point where most words agree, those
-        given included."""
-        n = min(len(p), len(q), MARGIN)
-        same = p[:n] == q[:n]
-        total = np.cumsum(same)
-        good = np.flatnonzero(same & (agreed + total >= AGREEMENT * (words + np.arange(1, n + 1))))
-        return (int(good[-1]) + 1, int(total[good[-1]])) if len(good) else (0, 0)
-
-    for whole in (False, True):  # a passage still too short may have its changes near the ends
-        if whole and min(end_a - a, end_b - b) >= PASSAGE_WORDS:
-            break
-        n, more = extend(here[end_a:], there[end_b:], *((matched, max(end_a - a, end_b - b)) if whole else ()))
-        end_a, end_b, matched = end_a + n, end_b + n, matched + more
-        n, more = extend(here[:a][::-1], there[:b][::-1], *((matched, max(end_a - a, end_b - b)) if whole else ()))
-        a, b, matched = a - n, b - n, matched + more
-    return a, end_a, b, end_b, matched
+        if x > end_a and y > end_b:
+            blocks += _between(here[end_a:x], there[end_b:y], end_a, end_b)
+        known = max(0, end_a - x, end_b - y)
+        if known < SEED_WORDS:
+            blocks.append((x + known, y + known, SEED_WORDS - known))
+            end_a, end_b = x + SEED_WORDS, y + SEED_WORDS
+    return blocks + _blocks(_onward(here[end_a:], there[end_b:]), end_a, end_b)
+
+
+def _parts(blocks: list[Block], percent: int) -> list[list[Block]]:
+    """Cut an alignment into parts of which no beginning and no end agrees less than stated."""
+    out, i = [], 0
+    while i < len(blocks):
+        total = best = (100 - percent) * blocks[i][2]
+        last = i
+        for j in range(i + 1, len(blocks)):
+            (a, b, size), (x, y, _) = blocks[j - 1], blocks[j]
+            total -= percent * max(x - a - size, y - b - size)
+            if total < 0:
+                break
+            total += (100 - percent) * blocks[j][2]
+            if total >= best:
+                best, last = total, j
+        out.append(blocks[i:last + 1])
+        i = last + 1
+    return out
+
+
+def agreeing_passages(blocks: list[Block], percent: int = 50) -> list[tuple[int, int, int, int, int]]:
+    """Start and length here, start and length there, and words agreed of each long passage.
+
+    An alignment may bridge a long stretch that differs. It is cut where too little agrees,
+    first into the longest parts, and those that still agree too little into stricter ones.
+    """
+    out = []
+    for part in _parts(blocks, percent):
+        (a, b, _), (x, y, size) = part[0], part[-1]
+        here, there, agreed = x + size - a, y + size - b, sum(p[2] for p in part)
+        if min(here, there) < PASSAGE_WORDS:
+            continue
+        if 100 * agreed >= AGREEMENT * max(here, there):
+            out.append((a, here, b, there, agreed))
+        elif percent < AGREEMENT:
+            out += agreeing_passages(part, percent + 10)
+    return out
+
+
+def _without_parts(found: list[tuple]) -> list[tuple]:
+    """Drop passages that lie inside a longer one of the same two documents."""
+    kept: list[tuple] = []
+    for a, n, b, m, agreed in sorted(set(found), key=lambda p: (-p[1], p)):
+        if not any(x <= a and a + n <= x + k and y <= b and b + m <= y + l for x, k, y, l, _ in kept):
+            kept.append((a, n, b, m, agreed))
+    return sorted(kept)
 
 
 _SEEDS = "seed long, doc_id long, at int"
@@ -132,34 +197,37 @@ def fuzzy_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
     the document, ``source_start`` and ``source_length`` in the source, and ``agreed``, the
     words that are equal in both, at least four fifths of the longer side.
 
-    Every place of a seed is matched with the seed's first document only, so a passage that
-    thousands of documents share gives one match for each of them, not one for each pair.
+    Every place of a seed is matched with the first document that has the seed and with the
+    last one before its own, so a passage that thousands of documents share gives two matches
+    for each of them, not one for each pair. A document's passages with others are not listed.
     Null, empty and short texts have no passages; document ids must be unique.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    same_seed = Window.partitionBy("seed").orderBy("doc_id", "at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seeds = docs.mapInArrow(_seeds, _SEEDS).withColumn("first", F.first(F.struct("doc_id", "at")).over(same_seed))
-    matches = seeds.where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("source_id"), "at", F.col("first.at").alias("there"))
-    pairs = matches.groupBy("doc_id", "source_id").agg(F.collect_list(F.struct("at", "there")).alias("matches"))
+    earlier = Window.partitionBy("seed").orderBy("doc_id").rangeBetween(Window.unboundedPreceding, -1)
+    place = F.struct("doc_id", "at")
+    seeds = docs.mapInArrow(_seeds, _SEEDS).select("doc_id", "at", F.min(place).over(earlier).alias("first"), F.max(place).over(earlier).alias("last"))
+    partners = F.when(F.col("first") == F.col("last"), F.array("first")).otherwise(F.array("first", "last"))
+    matches = seeds.where("first IS NOT NULL").select("doc_id", "at", F.explode(partners).alias("source"))
+    pairs = matches.groupBy("doc_id", F.col("source.doc_id").alias("source_id")).agg(F.collect_list(F.struct("at", F.col("source.at").alias("there"))).alias("matches"))
 
     def chained() -> Callable[..., list[tuple]]:
         def one(doc_id: int, source_id: int, matches: list[dict]) -> list[tuple]:
             found = chains([(m["at"], m["there"]) for m in matches]) if len(matches) >= CHAIN_SEEDS else []
-            long = (c for c in found if len(c) >= CHAIN_SEEDS and c[-1][0] + SEED_WORDS - c[0][0] >= CHAIN_WORDS)
-            return [(doc_id, source_id, [{"at": x, "there": y} for x, y in c]) for c in long]
+            long = [c for c in found if len(c) >= CHAIN_SEEDS and c[-1][0] + SEED_WORDS - c[0][0] >= CHAIN_WORDS]
+            return [(doc_id, source_id, [[{"at": x, "there": y} for x, y in c] for c in long])] if long else []
 
         return one
 
-    linked = map_rows(pairs, chained, "doc_id long, source_id long, chain array<struct<at: int, there: int>>")
+    linked = map_rows(pairs, chained, "doc_id long, source_id long, chains array<array<struct<at: int, there: int>>>")
     texts = linked.join(docs, "doc_id").join(docs.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source")), "source_id")
 
     def aligned() -> Callable[..., list[tuple]]:
-        def one(doc_id: int, source_id: int, chain: list[dict], text: str, source: str) -> list[tuple]:
-            a, b, c, d, agreed = align(word_hashes(text), word_hashes(source), [(m["at"], m["there"]) for m in chain])
-            good = min(b - a, d - c) >= PASSAGE_WORDS and agreed >= AGREEMENT * max(b - a, d - c)
-            return [(doc_id, source_id, a, b - a, c, d - c, agreed)] if good else []
+        def one(doc_id: int, source_id: int, chains: list[list[dict]], text: str, source: str) -> list[tuple]:
+            here, there = word_hashes(text), word_hashes(source)
+            found = [p for chain in chains for p in agreeing_passages(align(here, there, [(m["at"], m["there"]) for m in chain]))]
+            return [(doc_id, source_id, *p) for p in _without_parts(found)]
 
         return one
 
     schema = "doc_id long, source_id long, start long, length long, source_start long, source_length long, agreed long"
-    return map_rows(texts.select("doc_id", "source_id", "chain", "text", "source"), aligned, schema)
+    return map_rows(texts.select("doc_id", "source_id", "chains", "text", "source"), aligned, schema)

@@ -318,6 +318,25 @@ def test_changed_passages_are_found(spark, every, least):
     assert pairs <= {(d, d - 1) for d in range(1, 60, 2)} and len(pairs) >= 30 * least
 
 
+@pytest.mark.parametrize("length, gap", [(500, 600), (60, 60), (60, 40), (2000, 1500)])
+def test_passages_around_a_long_gap_are_both_found(spark, length, gap):
+    r = random.Random(length + gap)
+    words = lambda n: ["".join(r.choices("abcdefghijklmnop", k=7)) for _ in range(n)]
+    first, second = words(length), words(length)
+    texts = [" ".join(words(20) + first + words(gap) + second + words(20)) for _ in range(2)]
+    found = passages.fuzzy_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((p["start"], p["length"], p["source_start"]) for p in found) == [(20, length, 20), (20 + length + gap, length, 20 + length + gap)]
+
+
+def test_a_passage_is_found_though_earlier_documents_hold_parts_of_it(spark):
+    r = random.Random(3)
+    words = lambda n: ["".join(r.choices("abcdefghijklmnop", k=7)) for _ in range(n)]
+    shared = words(60)
+    texts = [" ".join(words(30) + part + words(30)) for part in (shared[:30], shared[30:], shared, shared)]
+    found = passages.fuzzy_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(p["doc_id"], p["source_id"], p["start"], p["length"]) for p in found] == [(3, 2, 30, 60)]
+
+
 def test_chains_are_collinear():
     assert passages.chains([(0, 5), (10, 15), (20, 2), (20, 25)])[0] == [(0, 5), (10, 15), (20, 25)]
 
