@@ -2,155 +2,108 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedline.llm.hashing import window_hashes
 from deedline.llm.passages import word_hashes
-from deedline.llm.rows import map_rows
 
 #: Words of the longest n-grams.
 ORDER = 3
 #: What each step back to a shorter n-gram costs.
 BACKOFF = 0.4
-#: Bytes of text in a block of documents, about.
-BLOCK_BYTES = 16_000_000
-
-
-def block_table(texts: list[np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of some documents, in order of their hashes, and their counts."""
-    grams = [window_hashes(words, n) for n in range(1, order + 1) for words in texts if len(words) >= n]
-    return np.unique(np.concatenate(grams), return_counts=True) if grams else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-
-
-def _planes(values: np.ndarray) -> bytes:
-    """The values' first bytes, then their second bytes and so on, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _values(data: bytes, kind: str) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
-def document_score(words: np.ndarray, grams: np.ndarray, counts: np.ndarray, total: int, order: int) -> float:
-    """Sum of the log scores of a text's words, given the n-grams' counts in other documents.
-
-    The score of a word is the share of its context's occurrences that it follows, for the
-    longest context with which it occurs elsewhere; each shorter one costs a factor. A word
-    found nowhere else counts as half an occurrence.
-    """
-    seen = [counts[np.searchsorted(grams, window_hashes(words, n))] for n in range(1, min(order, len(words)) + 1)]
-    score = np.log(np.maximum(seen[0], 0.5) / max(total, 1)) + np.log(BACKOFF) * np.minimum(np.arange(len(words)), order - 1)
-    for n in range(2, len(seen) + 1):
-        whole, context = seen[n - 1], seen[n - 2][:-1]
-        steps = np.minimum(np.arange(n - 1, len(words)), order - 1) - (n - 1)
-        found = whole > 0
-        score[n - 1:][found] = np.log(whole[found] / context[found]) + np.log(BACKOFF) * steps[found]
-    return float(score.sum())
+#: N-grams that make up at least one in so many places are looked up in a broadcast table,
+#: which therefore has at most this many rows.
+FREQUENT = 100_000
+#: N-grams handed to Spark at a time, about.
+BATCH_ROWS = 50_000
+
+_PLACES = "gram long, doc_id long, at int, n int, own int"
+
+
+def gram_places(words: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, place of the last word, length and count in this text of each n-gram."""
+    found = []
+    for n in range(1, min(order, len(words)) + 1):
+        grams = window_hashes(words, n)
+        _, which, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        found.append((grams.view(np.int64), np.arange(n - 1, len(words)), np.full(len(grams), n), counts[which]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def _explode(order: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def gathered(found: list[tuple]) -> pa.RecordBatch:
+        grams, at, n, own = (np.concatenate(column) for column in zip(*(f[1:] for f in found)))
+        owner = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
+        columns = grams, owner, at.astype(np.int32), n.astype(np.int32), own.astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "doc_id", "at", "n", "own"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[tuple] = []
+        rows = 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = word_hashes(text.as_py())
+                if len(words):
+                    found.append((doc_id, *gram_places(words, order)))
+                    rows += len(found[-1][1])
+                if rows >= BATCH_ROWS:
+                    yield gathered(found)
+                    found, rows = [], 0
+        if found:
+            yield gathered(found)
+
+    return each
 
 
 def score_documents(docs: DataFrame, order: int = ORDER, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``n_words``, ``log_score`` (their sum) and ``perplexity`` of each document.
 
-    Scores are stupid-backoff scores with the counts of all other documents, so a document
-    does not vouch for itself. Words are runs of non-space characters, A-Z taken as a-z.
-    Texts without words score 0 with a null perplexity; document ids must be unique.
-
-    Documents are dealt into blocks. Each block's distinct n-grams go to count tables that
-    are partitioned by hash, where they are summed over the corpus; the sums travel back to
-    the block and are added up for each document. So a frequent n-gram moves once for each
-    block, not once for each place.
+    The score of a word is the share of its context's occurrences that it follows, for the
+    longest context with which it occurs in other documents; each shorter one costs a
+    factor. A word found nowhere else counts as half an occurrence. A document's own n-grams
+    are not counted, so it does not vouch for itself. Words are runs of non-space
+    characters, A-Z taken as a-z. Texts without words score 0 with a null perplexity;
+    document ids must be unique.
+
+    The n-grams of all texts are counted by hash, and the counts are joined to the places of
+    the n-grams. Frequent n-grams get theirs from a small broadcast table, so none of them
+    gathers in one task. Only n-grams that other documents have go on to their document,
+    where the scores of the words are summed.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-size // BLOCK_BYTES))
-    parts = 1 << int(2 * blocks - 1).bit_length()
-    shift = np.uint64(65 - parts.bit_length())
-    placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-
-    def tables() -> Callable[..., list[tuple]]:
-        texts: list[np.ndarray] = []
-        now = None
-
-        def one(block: int | None, text: str | None, last: bool = False) -> list[tuple]:
-            nonlocal now, texts
-            out = []
-            if texts and block != now:
-                grams, counts = block_table(texts, order)
-                edge = np.searchsorted((grams >> shift).astype(np.int64), np.arange(parts + 1))
-                n = sum(map(len, texts))
-                out = [(p, now, n, _planes(grams[a:b]), _planes(counts[a:b].astype("<u4"))) for p, (a, b) in enumerate(zip(edge[:-1], edge[1:]))]
-                texts = []
-            if not last:
-                now = block
-                texts.append(word_hashes(text))
-            return out
-
-        return one
-
-    by_block = placed.select("block", "text").repartition(blocks, "block").sortWithinPartitions("block")
-    local = map_rows(by_block, tables, "part int, block int, n_words long, grams binary, counts binary", flush=True)
-
-    def totals() -> Callable[..., list[tuple]]:
-        held: list[tuple] = []
-        now = None
-
-        def one(part: int | None, block: int | None, n: int | None, grams: bytes | None, counts: bytes | None, last: bool = False) -> list[tuple]:
-            nonlocal now, held
-            out = []
-            if held and part != now:
-                own = [_values(h[3], "<u4") for h in held]
-                names, at = np.unique(np.concatenate([_values(h[2], "<u8") for h in held]), return_inverse=True)
-                everywhere = np.bincount(at, np.concatenate(own), len(names)).astype(np.int64)[at]
-                ends, total = np.cumsum([len(c) for c in own]), sum(h[1] for h in held)
-                out = [(h[0], now, total, _planes(everywhere[e - len(c):e].astype("<u8"))) for h, c, e in zip(held, own, ends)]
-                held = []
-            if not last:
-                now = part
-                held.append((block, n, grams, counts))
-            return out
-
-        return one
-
-    summed = map_rows(local.repartition(parts, "part").sortWithinPartitions("part"), totals, "block int, part int, total long, sums binary", flush=True)
-
-    def scores() -> Callable[..., list[tuple]]:
-        sums: list[bytes] = []
-        texts: list[tuple[int, np.ndarray]] = []
-        now, total = None, 0
-
-        def one(block: int | None, part: int | None, number: int | None, data: bytes | None, last: bool = False) -> list[tuple]:
-            nonlocal now, total, sums, texts
-            out = []
-            if texts and block != now:
-                grams, _ = block_table([w for _, w in texts], order)
-                everywhere = np.concatenate([_values(s, "<u8") for s in sums]).astype(np.int64)
-                for doc_id, words in texts:
-                    if not len(words):
-                        out.append((doc_id, 0, 0.0, None))
-                        continue
-                    own_grams, own = block_table([words], order)
-                    others = everywhere[np.searchsorted(grams, own_grams)] - own
-                    score = document_score(words, own_grams, others, total - len(words), order)
-                    out.append((doc_id, len(words), score, float(np.exp(-score / len(words)))))
-                sums, texts = [], []
-            if not last:
-                now = block
-                if part < parts:
-                    total = number
-                    sums.append(data)
-                else:
-                    texts.append((number, word_hashes(data.decode())))
-            return out
-
-        return one
-
-    rows = summed.select("block", "part", F.col("total").alias("number"), F.col("sums").alias("data")).unionByName(
-        placed.select("block", F.lit(parts).alias("part"), F.col("doc_id").alias("number"), F.col("text").cast("binary").alias("data"))
+    sizes = docs.select("doc_id", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"))
+    total = sizes.agg(F.sum("n_words")).first()[0] or 0
+
+    places = docs.mapInArrow(_explode(order), _PLACES)
+    shared = F.min("doc_id") < F.max("doc_id")
+    counts = places.groupBy("gram").agg(F.count("*").alias("everywhere"), shared.alias("shared")).where("shared").drop("shared")
+    is_frequent = F.col("everywhere") * FREQUENT >= order * total
+    frequent = F.broadcast(counts.where(is_frequent))
+    rare = places.join(frequent, "gram", "left_anti").join(counts.where(~is_frequent), "gram")
+    found = places.join(frequent, "gram").unionByName(rare).withColumn("others", F.col("everywhere") - F.col("own")).where("others > 0")
+
+    seen = [F.max(F.when(F.col("n") == n, F.col("others"))).alias(f"seen_{n}") for n in range(1, order + 1)]
+    words = found.select("doc_id", "at", "n", "others").repartition("doc_id").groupBy("doc_id", "at").agg(*seen)
+    before = Window.partitionBy("doc_id").orderBy("at")  # where a longer n-gram is found, so is its context, one word before
+    shares = [F.log(F.col(f"seen_{n}") / F.lag(f"seen_{n - 1}").over(before)) - (n - 1) * math.log(BACKOFF) for n in range(order, 1, -1)]
+    alone = F.col("seen_2").isNull() if order > 1 else F.lit(True)
+    scored = words.select("doc_id", F.coalesce(*shares, F.log("seen_1")).alias("score"), alone.cast("long").alias("alone"))
+    sums = scored.groupBy("doc_id").agg(F.sum("score").alias("score"), F.sum("alone").alias("alone"), F.count("*").alias("found"))
+
+    n_words, full = F.col("n_words"), F.least("n_words", F.lit(order))
+    steps = full * (full - 1) / 2 + (n_words - full) * (order - 1)
+    missing = n_words - F.coalesce("found", F.lit(0))
+    without_context = missing + F.coalesce("alone", F.lit(0))
+    log_score = (
+        F.coalesce("score", F.lit(0.0)) + missing * math.log(0.5) + steps * math.log(BACKOFF)
+        - without_context * F.log(F.greatest(total - n_words, F.lit(1)))
     )
-    together = rows.repartition(blocks, "block").sortWithinPartitions("block", "part")
-    return map_rows(together, scores, "doc_id long, n_words long, log_score double, perplexity double", flush=True).withColumnRenamed("doc_id", id_column)
+    out = sizes.join(sums, "doc_id", "left").select("doc_id", "n_words", F.when(n_words > 0, log_score).otherwise(0.0).alias("log_score"))
+    perplexity = F.when(n_words > 0, F.exp(-F.col("log_score") / n_words))
+    return out.withColumn("perplexity", perplexity).withColumnRenamed("doc_id", id_column)
