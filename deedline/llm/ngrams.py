@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from deedline.llm.hashing import window_hashes
 from deedline.llm.passages import word_hashes
+from deedline.llm.rows import map_rows
 
 #: Words of the longest n-grams.
 ORDER = 3
@@ -77,12 +78,14 @@ def score_documents(docs: DataFrame, order: int = ORDER, id_column: str = "doc_i
     where the scores of the words are summed.
     """
     docs = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    sizes = docs.select("doc_id", F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_words"))
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:  # a few files would keep as few cores busy
+        docs = docs.repartition(cores, "doc_id")
+    sizes = map_rows(docs, lambda: lambda doc_id, text: [(doc_id, len(word_hashes(text)))], "doc_id long, n_words long")
     total = sizes.agg(F.sum("n_words")).first()[0] or 0
 
     places = docs.mapInArrow(_explode(order), _PLACES)
-    shared = F.min("doc_id") < F.max("doc_id")
-    counts = places.groupBy("gram").agg(F.count("*").alias("everywhere"), shared.alias("shared")).where("shared").drop("shared")
+    counts = places.groupBy("gram").agg(F.count("*").alias("everywhere")).where("everywhere > 1")
     is_frequent = F.col("everywhere") * FREQUENT >= order * total
     frequent = F.broadcast(counts.where(is_frequent))
     rare = places.join(frequent, "gram", "left_anti").join(counts.where(~is_frequent), "gram")
