@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedline.llm.hashing import window_hashes
 from deedline.llm.rows import ddl, map_rows
 
 #: Words that must agree in a row; a shorter item must occur whole.
@@ -16,6 +18,8 @@ WINDOW_WORDS = 13
 BLOCK_BYTES = 32_000_000
 #: Words of documents that one suffix array covers.
 SHARD_WORDS = 1_000_000
+#: Windows that are searched for at a time.
+SEARCHED = 200_000
 
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
@@ -28,23 +32,43 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
+class Windows(NamedTuple):
+    """The distinct windows of one length."""
+
+    length: int
+    starts: np.ndarray  #: where each one starts in the items' words
+    edges: np.ndarray  #: its part of ``owners``
+    owners: np.ndarray  #: the items it occurs in
+
+
 class TestSuffixes:
-    """The windows of the benchmark items, as rows of word numbers to search for."""
+    """The windows of the benchmark items, as places in one array of word numbers."""
 
     def __init__(self, items: list[tuple[str, str | None]], width: int):
         self.number: dict[bytes, int] = {}
-        windows: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            words = [self.number.setdefault(w, len(self.number) + 1) for w in words_of(text)]
-            for i in range(max(1, len(words) - width + 1) if words else 0):
-                windows.setdefault(tuple(words[i:i + width]), set()).add(item)
-        self.groups: list[tuple[int, np.ndarray, list[set[str]]]] = []
-        for length in sorted({len(w) for w in windows}):
-            own = [w for w in windows if len(w) == length]
-            self.groups.append((length, _keys(np.array(own, np.int64)), [windows[w] for w in own]))
-
-    def search(self, shard: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[set[str]]]]:
-        """For each window length: where windows occur, which ones, and the items of each.
+        self.names = sorted({item for item, _ in items})
+        index = {item: i for i, item in enumerate(self.names)}
+        texts = [np.array([self.number.setdefault(w, len(self.number) + 1) for w in words_of(text)], np.int32) for _, text in items]
+        self.words = np.concatenate([*texts, np.zeros(0, np.int32)])
+        sizes = np.array([len(t) for t in texts], np.int64)
+        firsts, owners = np.cumsum(sizes) - sizes, np.array([index[item] for item, _ in items], np.int32)
+        self.groups = []
+        for length in np.unique(np.minimum(sizes[sizes > 0], width)).tolist():
+            own = np.minimum(sizes, width) == length
+            counts = sizes[own] - length + 1
+            starts = np.repeat(firsts[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            self.groups.append(self._distinct(length, starts, np.repeat(owners[own], counts)))
+
+    def _distinct(self, length: int, starts: np.ndarray, owners: np.ndarray) -> Windows:
+        hashes = window_hashes(self.words.astype(np.uint64), length)[starts]
+        order = np.lexsort((owners, hashes))
+        hashes, starts, owners = hashes[order], starts[order], owners[order]
+        new = np.append(True, hashes[1:] != hashes[:-1])
+        kept = new | np.append(True, owners[1:] != owners[:-1])
+        return Windows(length, starts[new].astype(np.int32), np.append(np.flatnonzero(new[kept]), kept.sum()).astype(np.int32), owners[kept])
+
+    def search(self, shard: np.ndarray) -> Iterator[tuple[Windows, np.ndarray, np.ndarray]]:
+        """For some windows at a time: where they occur, and which one occurs there.
 
         ``shard`` holds the word numbers of many documents, 0 for words that no item has and
         between documents. Only suffixes that start with enough known words can match, so
@@ -53,15 +77,18 @@ class TestSuffixes:
         gaps = np.append(np.flatnonzero(shard == 0), len(shard))
         at = np.flatnonzero(shard)
         room = gaps[np.searchsorted(gaps, at)] - at
-        for length, wanted, items in self.groups:
-            suffixes = at[room >= length]
-            keys = _keys(shard[suffixes[:, None] + np.arange(length)])
+        for group in self.groups:
+            span = np.arange(group.length)
+            suffixes = at[room >= group.length]
+            keys = _keys(shard[suffixes[:, None] + span])
             order = np.argsort(keys, kind="stable")
             keys = keys[order]
-            low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
-            found = high - low
-            first = np.repeat(low - np.cumsum(found) + found, found)
-            yield length, suffixes[order[first + np.arange(len(first))]], np.repeat(np.arange(len(wanted)), found), items
+            for start in range(0, len(group.starts), SEARCHED):
+                wanted = _keys(self.words[group.starts[start:start + SEARCHED, None] + span])
+                low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+                found = high - low
+                first = np.repeat(low - np.cumsum(found) + found, found)
+                yield group, suffixes[order[first + np.arange(len(first))]], np.repeat(start + np.arange(len(wanted)), found)
 
 
 def _keys(numbers: np.ndarray) -> np.ndarray:
@@ -80,17 +107,18 @@ def search_shard(tests: TestSuffixes, docs: list[tuple[tuple, np.ndarray]]) -> I
     ends = np.cumsum([len(numbers) + 1 for _, numbers in docs])
     shard = np.concatenate([part for _, numbers in docs for part in (numbers, _GAP)])
     hit = np.zeros(len(shard) + 1, np.int64)
-    items: dict[int, set[str]] = {}
-    for length, places, windows, names in tests.search(shard):
+    items: dict[int, set[int]] = {}
+    for group, places, windows in tests.search(shard):
         np.add.at(hit, places, 1)
-        np.add.at(hit, places + length, -1)
+        np.add.at(hit, places + group.length, -1)
         owner = np.searchsorted(ends, places, "right")
-        for pair in np.unique(owner * len(names) + windows).tolist():
-            items.setdefault(pair // len(names), set()).update(names[pair % len(names)])
+        for pair in np.unique(owner * len(group.starts) + windows).tolist():
+            doc, window = divmod(pair, len(group.starts))
+            items.setdefault(doc, set()).update(group.owners[group.edges[window]:group.edges[window + 1]].tolist())
     covered = np.cumsum(hit) > 0
     for k, (carried, numbers) in enumerate(docs):
         end = int(ends[k]) - 1
-        yield *carried, len(numbers), _runs(covered[end - len(numbers):end]) if k in items else [], sorted(items.get(k, ()))
+        yield *carried, len(numbers), _runs(covered[end - len(numbers):end]) if k in items else [], [tests.names[i] for i in sorted(items.get(k, ()))]
 
 
 _GAP = np.zeros(1, np.int64)

@@ -219,7 +219,8 @@ def fuzzy_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return one
 
     linked = map_rows(pairs, chained, "doc_id long, source_id long, chains array<array<struct<at: int, there: int>>>")
-    texts = linked.join(docs, "doc_id").join(docs.select(F.col("doc_id").alias("source_id"), F.col("text").alias("source")), "source_id")
+    own = linked.join(docs, "doc_id").select(F.col("doc_id").alias("own_id"), F.col("text").alias("own_text"), "chains", F.col("source_id").alias("doc_id"))
+    texts = own.join(docs, "doc_id")  # the same shuffled texts again
 
     def aligned() -> Callable[..., list[tuple]]:
         def one(doc_id: int, source_id: int, chains: list[list[dict]], text: str, source: str) -> list[tuple]:
@@ -230,4 +231,4 @@ def fuzzy_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return one
 
     schema = "doc_id long, source_id long, start long, length long, source_start long, source_length long, agreed long"
-    return map_rows(texts.select("doc_id", "source_id", "chains", "text", "source"), aligned, schema)
+    return map_rows(texts.select("own_id", "doc_id", "chains", "own_text", "text"), aligned, schema)

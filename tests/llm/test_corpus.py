@@ -233,6 +233,37 @@ def test_passages_of_a_benchmark(spark, docs, nothing):
     assert contamination.find_passages(nothing, items).count() == 0
 
 
+def test_passages_equal_a_plain_search(spark, docs):
+    """Items of all lengths, some with the same windows, some taken from the documents."""
+    r = random.Random(9)
+    texts = [" ".join(TEXTS[r.randrange(12)].split()[s:s + n]) for n in (1, 2, 5, 12, 13, 14, 40, 40) for s in (3, 9)]
+    items = [*enumerate(texts), (90, texts[-1]), (91, prose(r, 30)), (92, texts[8] + " " + texts[9])]
+    found = {r["doc_id"]: r for r in contamination.find_passages(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    for d, text in TEXTS.items():
+        words, hit, names = contamination.words_of(text), set(), set()
+        for item, passage in items:
+            own = contamination.words_of(passage)
+            n = min(13, len(own))
+            windows = {tuple(own[i:i + n]) for i in range(len(own) - n + 1)}
+            places = [i for i in range(len(words) - n + 1) if tuple(words[i:i + n]) in windows]
+            hit |= {i + k for i in places for k in range(n)}
+            names |= {str(item)} if places else set()
+        assert found[d]["items"] == sorted(names) and {s + k for s, n in found[d]["spans"] for k in range(n)} == hit
+
+
+def test_a_large_benchmark_takes_little_memory():
+    import tracemalloc
+
+    r = np.random.default_rng(1)
+    vocabulary = np.array(["".join(w) for w in r.choice(list("abcdefghij"), (20_000, 5))])
+    items = [(str(i), " ".join(vocabulary[r.integers(0, 20_000, 2_000)])) for i in range(80)]  # 1 MB
+    tracemalloc.start()
+    contamination.TestSuffixes(items, 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000
+
+
 def test_languages_held_out(spark):
     r = random.Random(2)
     rows = [(i, prose(r, 20, "abcde" if i % 2 else "vwxyz"), "x" if i % 2 else "y") for i in range(120)]
