@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from deedline.operators import shred
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from deedline.operators import parts, shred
 from deedline.operators.classify import text_captures
 from deedline.plans import official
 
@@ -64,3 +68,15 @@ def test_a_page_the_parser_gives_up_on_says_so(monkeypatch):
     nodes = shred.shred_document(1, b"<div><p>kept</p></div>", "text/html", (shred.Scope("all", "div"),)).to_pandas()
     assert nodes["tag"].tolist() == ["div", "p", "#text", "#error"]
     assert nodes["text"].iloc[-1] == "AssertionError: unknown declaration"
+
+
+def test_parts_are_handed_on_after_each_megabyte_of_pages(spark):
+    page = b"<div>kept</div>" + b"<p>other</p>" * 25_000  # 300 kB
+    bodies = [page] * 9 + [None]
+    batch = pa.RecordBatch.from_pydict({"key": list(range(10)), "content_type": ["text/html"] * 10, "body": bodies})
+    kind = to_arrow_type(StructType.fromDDL(f"parts {parts.PARTS}")["parts"].dataType)
+    found = list(parts.with_parts(batch, ["key"], (shred.Scope("all", "div"),), kind))
+    assert [b.num_rows for b in found] == [4, 4, 2]
+    rows = [r for b in found for r in b.to_pylist()]
+    assert [r["key"] for r in rows] == list(range(10))
+    assert [len(r["parts"]) for r in rows] == [1] * 9 + [0]
