@@ -32,7 +32,7 @@ def shred_pages(spark: SparkSession, root: str) -> DataFrame:
     # The node table is the result: no later step groups it, so the shuffle that tells
     # Spark it is clustered by capture is left out (each page's nodes already sit in
     # one partition, the one its body was shuffled to).
-    nodes = shred(html_captures(Tables(spark, root).captures), cluster=False)
+    nodes = shred(html_captures(Tables(spark, root).captures), cluster=False, path=True)
     return nodes.select(
         "capture_id",
         "node_id",
@@ -44,7 +44,7 @@ def shred_pages(spark: SparkSession, root: str) -> DataFrame:
         F.to_json("attrs").alias("attrs"),
         "text",
         "is_leaf",
-        F.array_join(F.transform("ancestors", lambda a: a["tag"]), "/").alias("path"),
+        "path",
     )
 
 
