@@ -160,6 +160,37 @@ def test_near_duplicates_equal_all_pairs(docs, nothing):
     assert neardup.near_duplicate_groups(nothing).count() == 0
 
 
+def test_few_sets_are_compared_among_many_edited_copies(spark, monkeypatch):
+    # made up for the test: each copy changes other words, so most are just too different to be linked
+    r = random.Random(8)
+    words = prose(r, 150).split()
+    texts = [" ".join(f"x{r.random()}" if r.random() < 0.06 else w for w in words) for _ in range(150)]
+    compared = []
+
+    def counted(rows, start, schema, run=neardup.map_rows):
+        if schema == "a long, b long":
+            compared.append(rows.count())
+        return run(rows, start, schema)
+
+    monkeypatch.setattr(neardup, "map_rows", counted)
+    found = neardup.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=3, percent=85).collect()
+    sets = [{tuple(t.split()[i:i + 3]) for i in range(148)} for t in texts]
+    links = [(a, b) for b in range(150) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    group = list(range(150))
+    for a, b in links:
+        group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+    assert sum(compared) <= 2 * (len(links) + 150)  # of 11,175 pairs
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_the_sets():
+    r = np.random.default_rng(4)
+    for _ in range(200):
+        a, b = (np.unique(r.integers(0, 3000, r.integers(1, 2500))).astype(np.uint64) for _ in range(2))
+        differ = sum((x ^ y).bit_count() for x, y in zip(*(np.array(neardup.parity_sketch(s)).view(np.uint64).tolist() for s in (a, b))))
+        assert differ <= len(np.setxor1d(a, b))
+
+
 def test_repeated_strings_equal_a_full_search(docs, nothing):
     seen: set[bytes] = set()
     want = {}
