@@ -77,6 +77,15 @@ def test_encoder_equals_the_library():
         assert encoder(vocabulary_path()).encode(text)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_learned_together_keep_their_ids():
+    # made up for the test: any order of spaces, breaks, null characters, marks and scripts
+    r, encode = random.Random(3), TokenEncoder(vocabulary_path())
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "\u2003", "'s", "'ll", "don't", "ab", "Zürich", "ß", "ªº", "²½", "12", "_", ".", "!?", "é", "λό", "語", "\u024f", "\u0250", "🙂"]
+    for _ in range(3000):
+        text = "".join(r.choices(parts, k=r.randint(1, 14)))
+        assert encode.encode(text)[0].tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_forgetting_pieces_changes_no_id():
     own, small = encoder(vocabulary_path()), TokenEncoder(vocabulary_path(), max_bytes=30_000)
     r = random.Random(9)
