@@ -86,6 +86,21 @@ def test_words_learned_together_keep_their_ids():
         assert encode.encode(text)[0].tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_of_a_block_are_encoded_together(monkeypatch):
+    # made up for the test: runs of spaces, breaks, scripts and end-of-text marks among prose
+    r, own = random.Random(6), TokenEncoder(vocabulary_path())
+    bits = [" ", " ", "   ", "\n   ", ". ", "\n", "ab", "cd.", "é!", "語", " Zürich", "\0"]
+    texts = [None, "", " ", "   ", *("".join(r.choices(bits, k=20)) for _ in range(400)), "a <|endoftext|> b", *(prose(r, 50).replace("\n", "") for _ in range(100))]
+    taught = []
+    monkeypatch.setattr(own, "_learn", lambda new, learn=own._learn: (taught.append(len(new)), learn(new)))
+    found = list(own.encode_all(iter(texts)))
+    assert len(found) == len(texts) and len(taught) <= 2  # plain texts, then those with runs of spaces
+    for text, (ids, closes) in zip(texts, found):
+        assert ids.tolist() == own.tokenizer.encode(text or "", add_special_tokens=False).ids
+    for text, (_, closes) in zip(texts[-100:], found[-100:]):
+        assert closes.tolist() == own._whole(text)[1].tolist()
+
+
 def test_forgetting_pieces_changes_no_id():
     own, small = encoder(vocabulary_path()), TokenEncoder(vocabulary_path(), max_bytes=30_000)
     r = random.Random(9)
