@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def test_texts_of_a_block_are_encoded_together(monkeypatch):
     texts = [None, "", " ", "   ", *("".join(r.choices(bits, k=20)) for _ in range(400)), "a <|endoftext|> b", *(prose(r, 50).replace("\n", "") for _ in range(100))]
     taught = []
     monkeypatch.setattr(own, "_learn", lambda new, learn=own._learn: (taught.append(len(new)), learn(new)))
-    found = list(own.encode_all(iter(texts)))
+    found = list(own.encode_all(pa.array(texts)))
     assert len(found) == len(texts) and len(taught) <= 2  # plain texts, then those with runs of spaces
     for text, (ids, closes) in zip(texts, found):
         assert ids.tolist() == own.tokenizer.encode(text or "", add_special_tokens=False).ids
